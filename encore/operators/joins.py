@@ -1,0 +1,22 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a lookup may copy to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows, else ``(df, False)``.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a
+    large side; beyond the bound the caller's join falls back to a shuffle
+    join (sort-merge with adaptive skew handling).
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
