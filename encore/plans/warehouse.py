@@ -98,6 +98,15 @@ class Warehouse:
         self._save(df, name, mode=mode, **writer_opts)
         return self.read(name)
 
+    def replace_from_self(self, df: DataFrame, name: str, **layout) -> DataFrame:
+        """Replace table ``name`` with ``df`` when ``df`` reads ``name`` itself.
+
+        The new version is written under ``<name>__next`` first, then copied
+        over ``name``; Spark cannot overwrite a table while reading it.
+        """
+        staged = self.write(df, f"{name}__next", **layout)
+        return self.write(staged, name, **layout)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows by column position, creating the table when it is missing."""
         if self.exists(name):
