@@ -17,6 +17,10 @@ from encore.functions.text import platform_of, state_of
 from encore.operators.joins import bounded_broadcast
 from encore.operators.events import PLAY_PAGE, distinct_events, plays, signed_in, signed_in_events, utc_date, utc_time
 from encore.operators.ranking import argmax_per_group, top_n, top_n_per_group
+from encore.plans.reference_sql import utc_date as _d
+from encore.plans.reference_sql import utc_ts as _t
+from encore.plans.reference_sql import week_monday as _wk
+from encore.plans.reference_sql import with_events
 from encore.sources import tables
 
 
@@ -455,3 +459,201 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
             F.coalesce(F.max("_late"), F.lit(0)).cast("int").alias("max_days_late"),
         )
     )
+
+
+# -- reference SQL (DuckDB) stating what each report returns -------------------
+
+TOP_SONGS_SQL = with_events(rf"""
+, g AS (SELECT artist, song, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM pls GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist, song) AS INTEGER) AS rank, artist, song, plays, listeners
+FROM g ORDER BY plays DESC, artist, song LIMIT 10
+""")
+
+TOP_ARTISTS_SQL = with_events(rf"""
+, g AS (SELECT artist, count(*) AS plays, count(DISTINCT user_id) AS listeners, count(DISTINCT song) AS songs
+        FROM pl WHERE artist IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist) AS INTEGER) AS rank, artist, plays, listeners, songs
+FROM g ORDER BY plays DESC, artist LIMIT 10
+""")
+
+PLAYS_BY_HOUR_SQL = with_events(rf"""
+, g AS (SELECT CAST(hour({_t()}) AS INTEGER) AS hour, count(*) AS plays, count(DISTINCT user_id) AS listeners
+        FROM pl GROUP BY 1)
+SELECT CAST(h.range AS INTEGER) AS hour, coalesce(plays, 0) AS plays, coalesce(listeners, 0) AS listeners
+FROM range(24) h LEFT JOIN g ON g.hour = h.range
+""")
+
+PLAYS_BY_WEEKDAY_SQL = with_events(rf"""
+SELECT CAST(dayofweek({_t()}) AS INTEGER) AS weekday, level, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM pl GROUP BY 1, 2
+""")
+
+DAILY_ACTIVE_USERS_SQL = with_events(rf"""
+SELECT {_d()} AS activity_date, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS paid_users,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM sev GROUP BY 1
+""")
+
+WEEKLY_ACTIVE_USERS_SQL = with_events(rf"""
+, w AS (SELECT {_wk(_d())} AS week_start, user_id, page FROM sev),
+firsts AS (SELECT {_wk(_d('min(ts)'))} AS week_start, user_id FROM sev GROUP BY user_id),
+nu AS (SELECT week_start, count(*) AS new_users FROM firsts GROUP BY 1)
+SELECT w.week_start, count(DISTINCT user_id) AS active_users, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       coalesce(max(nu.new_users), 0) AS new_users
+FROM w LEFT JOIN nu USING (week_start) GROUP BY 1
+""")
+
+PLAYS_BY_LEVEL_DAILY_SQL = with_events(rf"""
+SELECT {_d()} AS play_date, level, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       coalesce(sum(length), 0.0) AS seconds
+FROM pl GROUP BY 1, 2
+""")
+
+TOP_ARTIST_PER_LOCATION_SQL = with_events(rf"""
+, g AS (SELECT location, artist, count(*) AS artist_plays FROM pl
+        WHERE location IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY artist_plays DESC, artist) AS rn,
+             sum(artist_plays) OVER (PARTITION BY location) AS location_plays FROM g)
+SELECT location, artist, artist_plays, CAST(location_plays AS BIGINT) AS location_plays FROM r WHERE rn = 1
+""")
+
+PLAYS_BY_PLATFORM_SQL = with_events(rf"""
+SELECT CASE WHEN user_agent IS NULL THEN 'unknown'
+            WHEN contains(user_agent, 'iPhone') THEN 'iPhone'
+            WHEN contains(user_agent, 'iPad') THEN 'iPad'
+            WHEN contains(user_agent, 'Android') THEN 'Android'
+            WHEN contains(user_agent, 'Windows') THEN 'Windows'
+            WHEN contains(user_agent, 'Macintosh') THEN 'Mac'
+            WHEN contains(user_agent, 'Linux') THEN 'Linux'
+            ELSE 'other' END AS platform,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM pl GROUP BY 1
+""")
+
+USER_LISTENING_SUMMARY_SQL = with_events(rf"""
+SELECT user_id, count(*) AS plays,
+       count(DISTINCT CASE WHEN artist IS NOT NULL AND song IS NOT NULL THEN (artist, song) END) AS distinct_songs,
+       count(DISTINCT artist) AS distinct_artists, sum(length) AS seconds,
+       {_t('min(ts)')} AS first_play, {_t('max(ts)')} AS last_play, count(DISTINCT {_d()}) AS active_days
+FROM pl GROUP BY 1
+""")
+
+USER_TOP_ARTIST_SQL = with_events(rf"""
+, g AS (SELECT user_id, artist, count(*) AS artist_plays FROM pl WHERE artist IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY artist_plays DESC, artist) AS rn,
+             sum(artist_plays) OVER (PARTITION BY user_id) AS total FROM g)
+SELECT user_id, artist, artist_plays, artist_plays / total AS share FROM r WHERE rn = 1
+""")
+
+ERROR_RATE_DAILY_SQL = with_events(rf"""
+SELECT {_d()} AS activity_date, count(*) AS events, count(*) FILTER (WHERE status = 404) AS errors,
+       (count(*) FILTER (WHERE status = 404)) / count(*) AS error_share,
+       count(*) FILTER (WHERE status = 404 AND user_id IS NOT NULL
+                        AND NOT regexp_matches(user_id, '^[ \t\n\r\f\v]*$')) AS user_errors
+FROM ev GROUP BY 1
+""")
+
+AD_EXPOSURE_SQL = with_events(rf"""
+SELECT user_id, {_d()} AS activity_date, count(*) FILTER (WHERE page = 'Ad Shown') AS ads,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       CASE WHEN count(*) FILTER (WHERE page = 'NextSong') > 0
+            THEN (count(*) FILTER (WHERE page = 'Ad Shown')) / (count(*) FILTER (WHERE page = 'NextSong')) END
+            AS ads_per_play
+FROM sev WHERE level = 'free' AND page IN ('Ad Shown', 'NextSong') GROUP BY 1, 2
+""")
+
+PLAYS_BY_STATE_SQL = with_events(rf"""
+SELECT regexp_extract(location, '.*, (.*)$', 1) AS state, count(*) AS plays,
+       count(DISTINCT user_id) AS listeners, count(DISTINCT location) AS locations
+FROM pl WHERE location IS NOT NULL AND contains(location, ', ') GROUP BY 1
+""")
+
+LISTENING_BY_GENDER_LEVEL_SQL = with_events(rf"""
+SELECT gender, level, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       coalesce(sum(length), 0.0) AS seconds, coalesce(sum(length), 0.0) / count(DISTINCT user_id) AS seconds_per_listener
+FROM pl GROUP BY 1, 2
+""")
+
+USER_SONG_AFFINITY_SQL = with_events(rf"""
+SELECT user_id, artist, song, count(*) AS plays, count(DISTINCT {_d()}) AS active_days, {_t('max(ts)')} AS last_played
+FROM pls GROUP BY 1, 2, 3
+""")
+
+NEW_USERS_PER_DAY_SQL = with_events(rf"""
+, u AS (SELECT user_id, min(ts) AS first_ts, min(registration) AS reg
+        FROM listen_log WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '^[ \t\n\r\f\v]*$') GROUP BY 1)
+SELECT {_d('first_ts')} AS first_date, count(*) AS new_users,
+       median((first_ts - reg) / 86400000.0) AS median_days_since_registration
+FROM u GROUP BY 1
+""")
+
+SESSION_SUMMARY_SQL = with_events(rf"""
+SELECT session_id,
+       min(CASE WHEN user_id IS NOT NULL AND NOT regexp_matches(user_id, '^[ \t\n\r\f\v]*$') THEN user_id END) AS user_id,
+       {_t('min(ts)')} AS started_at, {_t('max(ts)')} AS ended_at, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       coalesce(sum(CASE WHEN page = 'NextSong' THEN length END), 0.0) AS seconds, max(item_in_session) AS max_item
+FROM ev GROUP BY 1
+""")
+
+UPGRADE_FUNNEL_SQL = with_events(rf"""
+, u AS (SELECT {_d()} AS activity_date, user_id,
+               min(ts) FILTER (WHERE page = 'Upgrade') AS first_view,
+               max(ts) FILTER (WHERE page = 'Submit Upgrade') AS last_submit
+        FROM sev GROUP BY 1, 2)
+SELECT activity_date, count(*) AS viewers, count(*) FILTER (WHERE last_submit >= first_view) AS converters,
+       (count(*) FILTER (WHERE last_submit >= first_view)) / count(*) AS conversion
+FROM u WHERE first_view IS NOT NULL GROUP BY 1
+""")
+
+CHURNED_USERS_SQL = with_events(rf"""
+, c AS (SELECT user_id, min(ts) AS cts FROM sev WHERE page = 'Cancel Done' GROUP BY 1),
+cl AS (SELECT c.user_id, c.cts, min(s.level) AS level FROM c JOIN sev s
+       ON s.user_id = c.user_id AND s.ts = c.cts AND s.page = 'Cancel Done' GROUP BY 1, 2)
+SELECT cl.user_id, {_t('cl.cts')} AS cancelled_at, cl.level,
+       count(*) FILTER (WHERE s.ts < cl.cts AND s.page = 'NextSong') AS plays_before,
+       count(DISTINCT CASE WHEN s.ts < cl.cts THEN {_d('s.ts')} END) AS active_days_before,
+       count(*) FILTER (WHERE s.ts > cl.cts) AS events_after
+FROM cl JOIN sev s ON s.user_id = cl.user_id GROUP BY cl.user_id, cl.cts, cl.level
+""")
+
+RETENTION_COHORTS_SQL = with_events(rf"""
+, uw AS (SELECT DISTINCT user_id, {_wk(_d())} AS week FROM listen_log
+         WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '^[ \t\n\r\f\v]*$')),
+co AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY 1),
+sz AS (SELECT cohort_week, count(*) AS cohort_size FROM co GROUP BY 1)
+SELECT co.cohort_week, CAST((uw.week - co.cohort_week) / 7 AS INTEGER) AS week_offset, max(sz.cohort_size) AS cohort_size,
+       count(*) AS active_users
+FROM uw JOIN co USING (user_id) JOIN sz USING (cohort_week) GROUP BY 1, 2
+""")
+
+SONG_POPULARITY_TREND_SQL = with_events(rf"""
+, d AS (SELECT artist, song, {_d()} AS play_date, count(*) AS plays FROM pls GROUP BY 1, 2, 3)
+SELECT a.artist, a.song, a.play_date, a.plays, CAST(sum(b.plays) AS BIGINT) AS plays_7d
+FROM d a JOIN d b ON a.artist = b.artist AND a.song = b.song
+ AND b.play_date BETWEEN a.play_date - INTERVAL 6 DAY AND a.play_date
+GROUP BY 1, 2, 3, 4
+""")
+
+TRENDING_SONGS_SQL = with_events(rf"""
+, w AS (SELECT {_wk(_d())} AS week_start, artist, song, count(*) AS plays FROM pls GROUP BY 1, 2, 3),
+g AS (SELECT a.week_start, a.artist, a.song, a.plays, coalesce(b.plays, 0) AS plays_prev,
+             a.plays - coalesce(b.plays, 0) AS growth
+      FROM w a LEFT JOIN w b ON b.artist = a.artist AND b.song = a.song AND b.week_start = a.week_start - INTERVAL 7 DAY),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, artist, song) AS INTEGER) AS rank FROM g)
+SELECT week_start, rank, artist, song, plays, plays_prev, growth FROM r WHERE rank <= 10
+""")
+
+REPEAT_LISTENS_SQL = with_events(rf"""
+SELECT user_id, artist, song, {_d()} AS play_date, count(*) AS plays, {_t('min(ts)')} AS first_at, {_t('max(ts)')} AS last_at
+FROM pls GROUP BY 1, 2, 3, 4 HAVING count(*) >= 3
+""")
+
+LATE_ARRIVALS_REPORT_SQL = r"""
+WITH f AS (SELECT log_file, CAST(regexp_extract(log_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_date,
+                  CAST(make_timestamp(ts * 1000) AS DATE) AS d FROM listen_log)
+SELECT log_file, file_date, count(*) AS rows, count(*) FILTER (WHERE d < file_date) AS late_rows,
+       CAST(coalesce(max(CASE WHEN d < file_date THEN file_date - d END), 0) AS INTEGER) AS max_days_late
+FROM f GROUP BY 1, 2
+"""
