@@ -52,7 +52,8 @@ def truncate_utf8(c: Column | str, width: int) -> Column:
         F.try_validate_utf8(F.substring(raw, 1, k).cast("string"))
         for k in range(width, max(width - 4, 0), -1)
     ]
-    return F.when(F.octet_length(c) <= width, c).otherwise(F.coalesce(*candidates, F.lit("")))
+    # A non-null value always has a valid prefix, if only the empty one.
+    return F.when(F.octet_length(c) <= width, c).when(c.isNotNull(), F.coalesce(*candidates, F.lit("")))
 
 
 def clean_string(c: Column | str, width: int | None) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from encore.functions.text import loose_text_key
 from encore.operators.events import plays, utc_date
 from encore.operators.ranking import top_n
+from encore.plans.reference_sql import utc_date as _d
+from encore.plans.reference_sql import with_events
 from encore.plans.warehouse import Warehouse
 from encore.sources import tables
 
@@ -187,3 +189,74 @@ def upsert_song_catalog_latest(spark: SparkSession, source_dir: str, warehouse:
     if current is None:
         return wh.write(merged, name, sort_by=["song_id"])
     return wh.replace_from_self(merged, name, sort_by=["song_id"])
+
+
+# -- reference SQL (DuckDB) stating what each job returns ------------------------
+
+MATCH_RATE_DAILY_SQL = with_events(rf"""
+, m AS (SELECT {_d()} AS play_date,
+               EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = pl.song AND c.artist_name = pl.artist) AS matched
+        FROM pl)
+SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE matched) AS matched_plays,
+       count(*) FILTER (WHERE NOT matched) AS unmatched_plays
+FROM m GROUP BY 1
+""")
+
+MATCH_PLAYS_NORMALIZED_SQL = with_events(rf"""
+, k AS (SELECT DISTINCT lower(regexp_replace(title, '^\s+|\s+$', '', 'g')) AS t,
+                        lower(regexp_replace(artist_name, '^\s+|\s+$', '', 'g')) AS a
+        FROM song_catalog WHERE title IS NOT NULL AND artist_name IS NOT NULL),
+m AS (SELECT {_d()} AS play_date,
+             EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = pl.song AND c.artist_name = pl.artist) AS exact,
+             EXISTS (SELECT 1 FROM k WHERE k.t = lower(regexp_replace(pl.song, '^\s+|\s+$', '', 'g'))
+                                       AND k.a = lower(regexp_replace(pl.artist, '^\s+|\s+$', '', 'g'))) AS loose
+      FROM pl)
+SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE exact) AS exact_matched,
+       count(*) FILTER (WHERE exact OR loose) AS loose_matched
+FROM m GROUP BY 1
+""")
+
+UNMATCHED_SONGS_TOP_SQL = with_events(rf"""
+, u AS (SELECT artist, song, count(*) AS plays FROM pls
+        WHERE NOT EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = pls.song AND c.artist_name = pls.artist)
+        GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY plays DESC, artist, song) AS INTEGER) AS rank FROM u)
+SELECT rank, artist, song, plays,
+       EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = r.song) AS title_known
+FROM r WHERE rank <= 20
+""")
+
+SONG_LENGTH_MISMATCH_SQL = with_events(rf"""
+, c AS (SELECT DISTINCT title, artist_name, song_id, duration FROM song_catalog
+        WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL)
+SELECT p.artist, p.song, c.song_id, c.duration, count(*) AS plays, max(abs(p.length - c.duration)) AS max_diff
+FROM pl p JOIN c ON c.title = p.song AND c.artist_name = p.artist
+WHERE p.length IS NOT NULL AND abs(p.length - c.duration) > 1
+GROUP BY 1, 2, 3, 4
+""")
+
+CATALOG_COVERAGE_SQL = with_events(rf"""
+, s AS (SELECT DISTINCT song_id, title, artist_name FROM song_catalog)
+SELECT s.song_id, s.title, s.artist_name, count(p.user_id) AS plays, count(DISTINCT p.user_id) AS listeners
+FROM s LEFT JOIN pls p ON p.song = s.title AND p.artist = s.artist_name
+GROUP BY 1, 2, 3
+""")
+
+CATALOG_CONFLICTS_SQL = r"""
+WITH sv AS (SELECT song_id AS id, count(*) AS versions FROM
+              (SELECT DISTINCT song_id, title, artist_id, artist_name, duration, year FROM song_catalog) GROUP BY 1),
+sf AS (SELECT song_id AS id, count(*) AS files FROM song_catalog GROUP BY 1),
+av AS (SELECT artist_id AS id, count(*) AS versions FROM
+         (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog)
+       GROUP BY 1),
+af AS (SELECT artist_id AS id, count(*) AS files FROM song_catalog GROUP BY 1)
+SELECT 'song' AS kind, id, versions, files FROM sv JOIN sf USING (id) WHERE versions > 1
+UNION ALL
+SELECT 'artist' AS kind, id, versions, files FROM av JOIN af USING (id) WHERE versions > 1
+"""
+
+UPSERT_SONG_CATALOG_LATEST_SQL = r"""
+SELECT song_id, file_path, title, artist_id, artist_name, duration, year, file_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_time DESC, file_path DESC) AS rn FROM song_catalog)
+WHERE rn = 1
+"""

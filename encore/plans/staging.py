@@ -25,6 +25,7 @@ from encore.functions.cleaning import (
     toward_zero_long,
     was_truncated,
 )
+from encore.plans.reference_sql import staged_events_sql, staged_songs_sql
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENTS, STAGING_SONGS, Column as SpecColumn
 from encore.sources import tables
@@ -188,3 +189,12 @@ def load_incoming_events(spark: SparkSession, source_dir: str, warehouse: Wareho
         wh.create(STAGING_EVENTS)
     wh.append(loaded.select(*STAGING_EVENTS.column_names), STAGING_EVENTS.name)
     return loaded
+
+
+# -- reference SQL (DuckDB) stating what each job returns ------------------------
+
+LOAD_STAGING_EVENTS_SQL = staged_events_sql()
+LOAD_STAGING_SONGS_SQL = staged_songs_sql()
+SCAN_CATALOG_PREFIX_SQL = staged_songs_sql(
+    "(SELECT * FROM song_catalog WHERE starts_with(file_path, 'song_data/A/A/'))"
+)
