@@ -57,8 +57,10 @@ class Warehouse:
         """Create an empty table with the declared types; keep a table that exists."""
         if self.exists(spec.name):
             return
-        empty = self.spark.createDataFrame([], spec.schema)
-        self._save(empty, spec.name, mode="overwrite")
+        empty = self.spark.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        )
+        self._save(empty.coalesce(1), spec.name, mode="overwrite")
 
     def drop_all(self, specs: Iterable[TableSpec]) -> None:
         for spec in specs:
