@@ -46,7 +46,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # -- table life cycle --------------------------------------------------
     def drop(self, name: str) -> None:
@@ -128,6 +128,8 @@ class Warehouse:
     # -- reads ---------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         if self.exists(name):
+            # The table may have been rewritten since it was last listed.
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
             return self.spark.table(self.qualified(name))
         return self.spark.read.parquet(self.path(name))
 
