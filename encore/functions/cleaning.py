@@ -39,21 +39,28 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(~is_blank(c), c)
 
 
+def _is_continuation(raw: Column, pos: int) -> Column:
+    """True when byte ``pos`` (1-based) of a binary value is a UTF-8 continuation byte."""
+    b = F.substring(raw, pos, 1)
+    return (b >= F.lit(bytearray(b"\x80"))) & (b <= F.lit(bytearray(b"\xbf")))
+
+
 def truncate_utf8(c: Column | str, width: int) -> Column:
     """Cut a string to at most ``width`` UTF-8 bytes without splitting a character.
 
-    A UTF-8 character takes at most four bytes, so the longest valid byte
-    prefix is one of the prefixes of ``width``, ``width - 1``, ``width - 2`` or
-    ``width - 3`` bytes: the first one that is valid UTF-8 wins.
+    If the byte after the cut continues a character, the cut moves back to
+    that character's first byte: at most three bytes, found by looking at
+    the continuation bytes just before the cut.
     """
     c = col_(c)
     raw = c.cast("binary")
-    candidates = [
-        F.try_validate_utf8(F.substring(raw, 1, k).cast("string"))
-        for k in range(width, max(width - 4, 0), -1)
-    ]
-    # A non-null value always has a valid prefix, if only the empty one.
-    return F.when(F.octet_length(c) <= width, c).when(c.isNotNull(), F.coalesce(*candidates, F.lit("")))
+    cut = F.when(~_is_continuation(raw, width + 1), F.lit(width))
+    for back in range(0, 3):
+        if width - back < 1:
+            break
+        cut = cut.when(~_is_continuation(raw, width - back), F.lit(width - back - 1))
+    cut = cut.otherwise(F.lit(max(width - 4, 0)))
+    return F.when(F.octet_length(c) <= width, c).otherwise(F.substring(raw, 1, cut).cast("string"))
 
 
 def clean_string(c: Column | str, width: int | None) -> Column:
