@@ -146,6 +146,7 @@ def staging_events_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 INCOMING_EVENTS_TABLE = "incoming_events"
 QUARANTINE_TABLE = "quarantine_lines"
+PARSED_LINES_TABLE = "incoming_parsed_lines"
 
 
 def parsed_incoming(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,7 +177,8 @@ def load_incoming_events(spark: SparkSession, source_dir: str, warehouse: Wareho
     ``quarantine_lines`` table.  Returns the loaded batch.
     """
     wh = warehouse or Warehouse(spark)
-    parsed = parsed_incoming(spark, source_dir)
+    # Parse once: the verdicts and values are written, and both outputs read them back.
+    parsed = wh.write(parsed_incoming(spark, source_dir), PARSED_LINES_TABLE)
     wh.write(
         parsed.where(F.col("verdict") != "ok").select("file_path", "line_no", "line", "verdict"),
         QUARANTINE_TABLE,
