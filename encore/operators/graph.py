@@ -17,34 +17,48 @@ from encore.operators.joins import DEFAULT_BROADCAST_ROWS
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(spark: SparkSession, links: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Components of a bipartite graph of ``(node, via)`` links, labelled by their smallest node.
+def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``edges (a, b)``; a component is named by its smallest node.
 
-    Nodes that share a ``via`` value are linked, transitively.  Minimum labels
-    spread node -> via -> node until no label changes; each step is two
-    grouped minimums, which combine map-side, so a ``via`` shared by many
-    nodes never gathers in one task.  Returns ``(node, component)`` for
-    every node that appears in ``links``.
+    Alternates two steps until the edges stop changing: every node hands its
+    larger neighbours to its smallest one, then its smaller neighbours too.
+    Long chains shrink by a factor each time, so the number of steps grows with
+    the logarithm of a component's size, and there is no limit on it.  A node
+    is joined to one row (its smallest neighbour), so a node with very many
+    neighbours can be split over tasks.
     """
     checkpoint_root(spark)
-    edges = links.select("node", "via").where(F.col("via").isNotNull()).distinct()
-    labels = links.select("node").distinct().withColumn("component", F.col("node"))
-    for i in range(max_iterations):
-        via_min = edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("_via_min"))
-        offered = edges.join(via_min, "via").groupBy("node").agg(F.min("_via_min").alias("_offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"))
+    a, b = F.col("a"), F.col("b")
+    edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.union(edges.select(b, a))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m"))
+        edges = both.join(smallest, "a").where(b > a).select(b.alias("a"), F.least("a", "m").alias("b")).distinct()
+        smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+        edges = (
+            edges.join(smallest, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(b.alias("a"), "m"))).alias("e"))
+            .select(F.col("e.a").alias("a"), F.col("e.m").alias("b")).where(a != b).distinct().checkpoint()
         )
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+        before, state = state, edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            roots = edges.select(b).distinct()
+            return edges.select(a.alias("node"), b.alias("component")).union(roots.select(b, b))
+
+
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """Components of a bipartite graph of ``(node, via)`` links, labelled by their smallest node.
+
+    Nodes that share a ``via`` value are linked, transitively.  Each ``via`` is
+    first reduced to its smallest node, a minimum that combines map-side, and
+    its other nodes are linked to that one.  Returns ``(node, component)`` for
+    every node that appears in ``links``; a null ``via`` links nothing.
+    """
+    known = links.where(F.col("via").isNotNull())
+    hub = known.groupBy("via").agg(F.min("node").alias("b"))
+    found = components(spark, known.join(hub, "via").select(F.col("node").alias("a"), "b"))
+    nodes = links.select("node").distinct()
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def pagerank(
