@@ -24,7 +24,7 @@ from encore.llm.tables import table, written
 
 LENGTH = 200
 GRAM = 32  # bytes of the n-grams that windows are filed under
-SORTED_TOGETHER = 2_000  # stretches of one n-gram; the windows of a more frequent one are counted one by one
+SORTED_TOGETHER = 10_000  # stretches of one n-gram, about 150 MB in a task; the windows of a more frequent one are counted one by one
 _PIECE = 1 << 20  # bytes of a text that are hashed at a time
 _BASE = 0x9E3779B97F4A7C15
 
