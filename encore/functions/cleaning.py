@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # White space that makes a value blank: space, tab, newline, carriage return,
 # form feed and vertical tab.
-BLANK_PATTERN = r"^[ \t\n\r\f\x0B]*$"
+BLANK_PATTERN = r"^[ \t\n\r\f\x0B]*\z"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 INT_MIN = -(2**31)

@@ -37,9 +37,14 @@ def state_of(location: Column | str) -> Column:
     )
 
 
+def _lower(text: Column) -> Column:
+    """Every character in lower case by itself; ``lower`` writes a sigma at a word's end in another way."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def loose_text_key(c: Column | str) -> Column:
     """Comparison key that ignores case and surrounding white space."""
-    return F.lower(F.regexp_replace(col_(c), r"^\s+|\s+$", ""))
+    return _lower(F.regexp_replace(col_(c), r"^\s+|\s+$", ""))
 
 
 def normalised_artist_name(name: Column | str) -> Column:
@@ -52,5 +57,5 @@ def normalised_artist_name(name: Column | str) -> Column:
     n = col_(name)
     cut = F.regexp_replace(n, r"(?is) feat\. .*$", "")
     collapsed = F.regexp_replace(F.regexp_replace(cut, r"^\s+|\s+$", ""), r"\s+", " ")
-    lowered = F.lower(collapsed)
+    lowered = _lower(collapsed)
     return F.when(lowered != "", lowered)

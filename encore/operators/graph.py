@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import checkpoint_root
-from encore.operators.joins import DEFAULT_BROADCAST_ROWS
-
-CHECKPOINT_EVERY = 5
 
 
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -69,7 +66,6 @@ def pagerank(
     tolerance: float = 1e-10,
     max_iterations: int = 400,
     check_every: int = 10,
-    max_broadcast_nodes: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """PageRank with weighted edges and the rank of dangling nodes spread evenly.
 
@@ -92,15 +88,11 @@ def pagerank(
     shares = shares.checkpoint()
     ids = nodes.select("id").checkpoint()
     teleport = (1.0 - damping) / n
-    # The rank vector has one row per node, so its size is known: copy it to
-    # every task while the node count is under the bound, else shuffle-join.
-    copy_ranks = n <= max_broadcast_nodes
     # x holds only nodes with incoming flow; every other node is at the teleport value.
     x = shares.select(F.col("dst").alias("id")).distinct().withColumn("x", F.lit(1.0 / n))
     last_checked = x
     for i in range(1, max_iterations + 1):
         side = x.withColumnRenamed("id", "src")
-        side = F.broadcast(side) if copy_ranks else side
         x = (
             shares.join(side, "src", "left")
             .groupBy(F.col("dst").alias("id"))
@@ -114,8 +106,10 @@ def pagerank(
                 F.sum(F.abs(F.coalesce("x", F.lit(teleport)) - F.coalesce("_old", F.lit(teleport))))
             ).first()[0]
             last_checked = x
-            if delta is not None and delta < tolerance:
+            if delta is None or delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iterations} rounds")
     x = ids.join(x, "id", "left").select("id", F.coalesce("x", F.lit(teleport)).alias("x"))
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))

@@ -9,6 +9,8 @@ falls back to a sort-merge join (with adaptive skew splitting) beyond.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,14 +183,12 @@ def merge_current_songs(current: DataFrame | None, updates: DataFrame) -> DataFr
 
 
 def upsert_song_catalog_latest(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the catalogue into the ``current_songs`` table: latest file per song id wins."""
+    """Merge the catalogue into its source's table of current songs: latest file per song id wins."""
     wh = warehouse or Warehouse(spark)
-    name = "current_songs"
+    name = f"current_songs_{crc32(source_dir.encode()):08x}"
     current = wh.read(name) if wh.exists(name) else None
     merged = merge_current_songs(current, tables.song_catalog(spark, source_dir))
-    if current is None:
-        return wh.write(merged, name, sort_by=["song_id"])
-    return wh.replace_from_self(merged, name, sort_by=["song_id"])
+    return wh.write(merged, name, sort_by=["song_id"])
 
 
 # -- reference SQL (DuckDB) stating what each job returns ------------------------

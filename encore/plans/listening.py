@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from encore.functions.calendar import MILLIS_PER_DAY, hour_of, week_monday, weekday_sunday0
 from encore.functions.cleaning import epoch_millis_to_utc as utc_time_of
 from encore.functions.text import platform_of, state_of
-from encore.operators.joins import bounded_broadcast
 from encore.operators.events import PLAY_PAGE, distinct_events, plays, signed_in, signed_in_events, utc_date, utc_time
 from encore.operators.ranking import argmax_per_group, top_n, top_n_per_group
 from encore.plans.reference_sql import utc_date as _d
@@ -343,8 +342,7 @@ def churned_users(spark: SparkSession, source_dir: str) -> DataFrame:
     first = cancels.groupBy("user_id").agg(F.min(F.struct("ts", "level")).alias("_c")).select(
         "user_id", F.col("_c.ts").alias("_cancel_ts"), F.col("_c.level").alias("level")
     )
-    first_b, _ = bounded_broadcast(first)
-    joined = events.drop("level").join(first_b, "user_id")
+    joined = events.drop("level").join(first, "user_id")
     before = F.col("ts") < F.col("_cancel_ts")
     return joined.groupBy("user_id", "_cancel_ts", "level").agg(
         F.count_if(before & (F.col("page") == PLAY_PAGE)).cast("bigint").alias("plays_before"),

@@ -144,7 +144,6 @@ def staging_events_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- newly landed raw lines ---------------------------------------------------
 
-INCOMING_EVENTS_TABLE = "incoming_events"
 QUARANTINE_TABLE = "quarantine_lines"
 PARSED_LINES_TABLE = "incoming_parsed_lines"
 
@@ -172,9 +171,8 @@ def incoming_staging_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_incoming_events(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the newly landed lines through the path list.
 
-    Loadable lines are written as the ``incoming_events`` batch and appended
-    to ``staging_events``; every other line goes with its verdict to the
-    ``quarantine_lines`` table.  Returns the loaded batch.
+    Loadable lines are appended to ``staging_events``; every other line goes with its verdict to the
+    ``quarantine_lines`` table.  Returns the loaded lines.
     """
     wh = warehouse or Warehouse(spark)
     # Parse once: the verdicts and values are written, and both outputs read them back.
@@ -183,12 +181,7 @@ def load_incoming_events(spark: SparkSession, source_dir: str, warehouse: Wareho
         parsed.where(F.col("verdict") != "ok").select("file_path", "line_no", "line", "verdict"),
         QUARANTINE_TABLE,
     )
-    loaded = wh.write(
-        parsed.where(F.col("verdict") == "ok").select("file_path", "line_no", *STAGING_EVENTS.column_names),
-        INCOMING_EVENTS_TABLE,
-    )
-    if not wh.exists(STAGING_EVENTS.name):
-        wh.create(STAGING_EVENTS)
+    loaded = parsed.where(F.col("verdict") == "ok").select("file_path", "line_no", *STAGING_EVENTS.column_names)
     wh.append(loaded.select(*STAGING_EVENTS.column_names), STAGING_EVENTS.name)
     return loaded
 

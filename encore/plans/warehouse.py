@@ -1,66 +1,73 @@
-"""The warehouse: Parquet tables in a shared folder, registered in the session catalog.
-
-Each table is stored at ``<root>/<table>`` and registered as a table of the
-warehouse database, so it can be used from SQL as ``music_warehouse.songplay``.
-Writes go through ``DataFrameWriter.saveAsTable`` with an explicit path:
-
-- a table stored "ordered by its key" is range-partitioned and sorted on that
-  key before the write, so Parquet min/max statistics let readers skip row
-  groups;
-- the fact can be bucketed on its key (``bucketBy``), the Spark form of
-  spreading a table over nodes by a key;
-- an overwrite replaces the table's own files through Spark's commit protocol;
-  the warehouse never deletes paths itself.
+"""The warehouse: named Parquet tables in a shared folder.
+
+Every write goes to a folder of its own, ``<root>/<table>/<id>``, and is then noted in the
+table list ``<root>/_tables``.  A table consists of the folders noted since it was last replaced or
+dropped.  So files that a reader holds never change, two jobs can write at once, a new session finds
+the tables of earlier ones, and appending copies nothing.  ``register`` makes a table a view for SQL,
+such as ``music_warehouse.songplay``.
+
+A table stored in the order of its key is range-partitioned and sorted on it, so that readers skip
+row groups by their smallest and largest values.  The fact is spread over buckets by its key.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import WAREHOUSE_DATABASE, warehouse_root
-from encore.schemas import TABLES, TableSpec
+from encore.schemas import TableSpec
+
+_LIST = "name string, folder string, replaces boolean, noted long"
 
 
 class Warehouse:
     """A set of named Parquet tables under one root folder."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        database: str = WAREHOUSE_DATABASE,
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str = WAREHOUSE_DATABASE):
         self.spark = spark
         self.database = database
         self.root = (root or warehouse_root(spark, database)).rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
-    # -- names -----------------------------------------------------------
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # -- the table list ------------------------------------------------------
+    def _folders(self, name: str) -> list[str]:
+        """Folders of a table, none if there is no such table; the list has a row for each write."""
+        try:
+            noted = self.spark.read.schema(_LIST).parquet(f"{self.root}/_tables/*")
+        except AnalysisException:  # nothing was written yet
+            return []
+        rows = noted.where(F.col("name") == name).orderBy("noted").collect()
+        start = max((i for i, r in enumerate(rows) if r.replaces), default=0)
+        return [r.folder for r in rows[start:] if r.folder]
+
+    def _note(self, name: str, folder: str | None, replaces: bool) -> None:
+        row = self.spark.createDataFrame([(name, folder, replaces, time.time_ns())], _LIST)
+        row.coalesce(1).write.parquet(f"{self.root}/_tables/{uuid4().hex}")  # writers of one folder would disturb each other
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return bool(self._folders(name))
 
-    # -- table life cycle --------------------------------------------------
+    # -- table life cycle ----------------------------------------------------
     def drop(self, name: str) -> None:
-        """Drop a table from the catalog; a missing table is no error."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        """Forget a table; a missing table is no error, and what readers hold stays readable."""
+        if self.exists(name):
+            self._note(name, None, True)
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
     def create(self, spec: TableSpec) -> None:
         """Create an empty table with the declared types; keep a table that exists."""
-        if self.exists(spec.name):
-            return
-        empty = self.spark.range(0).select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
-        )
-        self._save(empty.coalesce(1), spec.name, mode="overwrite")
+        if not self.exists(spec.name):
+            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+            self.write(self.spark.range(0).select(*columns).coalesce(1), spec.name)
 
     def drop_all(self, specs: Iterable[TableSpec]) -> None:
         for spec in specs:
@@ -72,80 +79,51 @@ class Warehouse:
 
     # -- writes --------------------------------------------------------------
     def write(
-        self,
-        df: DataFrame,
-        name: str,
-        mode: str = "overwrite",
-        sort_by: Iterable[str] = (),
-        bucket_by: Iterable[str] = (),
-        buckets: int | None = None,
+        self, df: DataFrame, name: str, mode: str = "overwrite", sort_by: Iterable[str] = (), bucket_by: Iterable[str] = (), buckets: int | None = None
     ) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back.
+        """Write ``df`` as table ``name``, or behind its rows with ``mode="append"``, and return the whole table.
 
-        ``sort_by`` stores the rows ordered by those columns across files;
-        ``bucket_by`` hash-spreads them into ``buckets`` buckets on those
-        columns, each bucket sorted.
+        ``sort_by`` stores the rows in that order across files; ``bucket_by`` spreads them
+        over ``buckets`` by hash, each sorted.  ``df`` may read the table itself.
         """
-        sort_by = list(sort_by)
-        bucket_by = list(bucket_by)
-        writer_opts = {}
+        before = self._folders(name) if mode == "append" else []
+        folder, sort_by, bucket_by = uuid4().hex, list(sort_by), list(bucket_by)
+        path = f"{self.root}/{name}/{folder}"
         if bucket_by:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartition(n, *bucket_by)
-            writer_opts = {"bucket": (n, bucket_by, sort_by or bucket_by)}
-        elif sort_by:
-            df = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in sort_by]).sortWithinPartitions(
-                *sort_by
-            )
-        self._save(df, name, mode=mode, **writer_opts)
-        return self.read(name)
-
-    def replace_from_self(self, df: DataFrame, name: str, **layout) -> DataFrame:
-        """Replace table ``name`` with ``df`` when ``df`` reads ``name`` itself.
-
-        The new version is written under ``<name>__next`` first, then copied
-        over ``name``; Spark cannot overwrite a table while reading it.
-        """
-        staged = self.write(df, f"{name}__next", **layout)
-        return self.write(staged, name, **layout)
-
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Append rows by column position, creating the table when it is missing."""
-        if self.exists(name):
-            target_cols = self.spark.table(self.qualified(name)).columns
-            df.select(*target_cols).write.insertInto(self.qualified(name))
+            writer = df.repartition(n, *bucket_by).write.option("path", path).bucketBy(n, *bucket_by).sortBy(*(sort_by or bucket_by))
+            writer.format("parquet").saveAsTable(self.qualified(f"{name}_{folder}"))
         else:
-            self._save(df, name, mode="overwrite")
-        return self.read(name)
+            if sort_by:
+                df = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in sort_by]).sortWithinPartitions(*sort_by)
+            df.write.parquet(path)
+        self._note(name, folder, mode != "append")
+        return self._read(name, [*before, folder])
 
-    def _save(self, df: DataFrame, name: str, mode: str, bucket=None) -> None:
-        writer = df.write.mode(mode).format("parquet").option("path", self.path(name))
-        if bucket is not None:
-            n, cols, sort_cols = bucket
-            writer = writer.bucketBy(n, *cols).sortBy(*sort_cols)
-        writer.saveAsTable(self.qualified(name))
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        return self.write(df, name, mode="append")
 
     # -- reads ---------------------------------------------------------------
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{name}/{f}" for f in folders])
+
+    def register(self, name: str) -> None:
+        """Make the table as it is now a view for SQL queries."""
+        files = f"{self.root}/{name}/{{{','.join(self._folders(name))}}}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{files}`")
+
     def read(self, name: str) -> DataFrame:
-        if self.exists(name):
-            # The table may have been rewritten since it was last listed.
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
-            return self.spark.table(self.qualified(name))
-        return self.spark.read.parquet(self.path(name))
-
-    def count(self, name: str) -> DataFrame:
-        """One row ``(table_name, row_count)``; 0 for an empty table."""
-        return self.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint")
-        )
-
-    def counts(self, names: Iterable[str]) -> DataFrame:
-        frames = [self.count(n) for n in names]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-
-def spec(name: str) -> TableSpec:
-    return TABLES[name]
+        """The table as it is now; later writes do not change the result."""
+        folders = self._folders(name)
+        if not folders:
+            raise ValueError(f"no table {name} in {self.root}")
+        return self._read(name, folders)
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` for each table; 0 for an empty one."""
+    counts = [t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, t in tables.items()]
+    out = counts[0]
+    for count in counts[1:]:
+        out = out.union(count)
+    return out

@@ -8,6 +8,7 @@ import math
 import duckdb
 import numpy as np
 
+from encore.operators.graph import connected_components
 from encore.plans import approx, graphs
 from tests.conftest import data_dir
 
@@ -176,3 +177,9 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, i in idx.items():
         assert math.isclose(got[k], r[i], rel_tol=1e-6)
+
+
+def test_long_chain_of_links_is_one_component(spark):
+    links = [(f"a{i + j:04d}", i) for i in range(300) for j in (0, 1)] + [("z", None)]
+    found = connected_components(spark, spark.createDataFrame(links, "node string, via int"))
+    assert {r.node: r.component for r in found.collect()} == {**{f"a{i:04d}": "a0000" for i in range(301)}, "z": "z"}
