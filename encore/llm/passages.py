@@ -12,6 +12,7 @@ logarithmic number of looks for each comparison.  Neighbours that agree over the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -29,26 +30,25 @@ _PIECE = 1 << 20  # bytes of a text that are hashed at a time
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(_PIECE + LENGTH, base, np.uint64)
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    steps = np.full(size, base, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
-_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
-
-
-def _prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """``h`` with ``(h[b] - h[a]) * _DOWN[a]`` being the polynomial hash of ``data[a:b]``, modulo 2**64."""
+def _prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``h`` and ``down``, with ``(h[b] - h[a]) * down[a]`` being the polynomial hash of ``data[a:b]``, modulo 2**64."""
+    size = max(_PIECE * 2, 1 << len(data).bit_length())
     hashes = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _UP[: len(data)], out=hashes[1:])
-    return hashes
+    np.cumsum((data + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=hashes[1:])
+    return hashes, _powers(pow(_BASE, -1, 2**64), size)
 
 
 def _stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows, n-gram hash and place of the n-gram for each stretch of a text's piece."""
-    h = _prefix_hashes(np.frombuffer(data, np.uint8))
-    grams = (h[GRAM:] - h[:-GRAM]) * _DOWN[: len(h) - GRAM]
+    h, down = _prefix_hashes(np.frombuffer(data, np.uint8))
+    grams = (h[GRAM:] - h[:-GRAM]) * down[: len(h) - GRAM]
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0xD6E8FEB86659FD93)
     grams ^= grams >> np.uint64(32)
@@ -86,7 +86,8 @@ class _Suffixes:
     """The windows that start at ``starts`` in ``data``, in order within each group of equal ``groups`` (which must be sorted)."""
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, groups: np.ndarray):
-        self.data, self.hashes, self.starts = data, _prefix_hashes(data), starts
+        self.data, self.starts = data, starts
+        self.hashes, self.down = _prefix_hashes(data)
         begins = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1))
         sizes = np.diff(begins, append=len(groups))
         self.begin, self.end = np.repeat(begins, sizes), np.repeat(begins + sizes, sizes)
@@ -96,8 +97,8 @@ class _Suffixes:
             width *= 2
 
     def _equal(self, a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-        h = self.hashes
-        return (h[a + n] - h[a]) * _DOWN[a] == (h[b + n] - h[b]) * _DOWN[b]
+        h, down = self.hashes, self.down
+        return (h[a + n] - h[a]) * down[a] == (h[b + n] - h[b]) * down[b]
 
     def _agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """In how many first bytes, at most ``LENGTH``, the suffixes at ``a`` and ``b`` agree."""

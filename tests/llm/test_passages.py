@@ -38,6 +38,14 @@ def test_every_repeated_byte_goes(spark, folder, monkeypatch, together):
     assert [found[i] for i in range(len(texts))] == list(plain(texts))
 
 
+def test_passage_in_thousands_of_texts(spark, folder):
+    """So many different surroundings that their stretches exceed the pieces in which texts are hashed."""
+    shared = prose("fr", 80, 1)[:215]
+    texts = [f"{i * 7919:09d}{shared}" for i in range(5000)]
+    rows = passages.without_repeats(spark, folder(documents=rows_of(texts))).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in rows} == dict(enumerate(plain(texts)))
+
+
 def test_repeated_rows(spark, folder):
     row = (1, prose("en", 90, 1), "en", "s", 1)
     rows = passages.without_repeats(spark, folder(documents=[row, row])).collect()
