@@ -42,11 +42,11 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id").alias("h"))
     slots = rows.groupBy("lang", F.pmod("h", F.lit(SAMPLE_TEXTS)).alias("slot")).agg(F.min("h").alias("h"))
-    sample = rows.join(F.broadcast(slots), ["lang", "h"]).select("lang", "h", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    texts: dict[str, dict[int, str]] = {}
-    for row in sample.orderBy("lang", "h", "text").toLocalIterator():
-        texts.setdefault(row.lang, {})[row.h] = row.text
-    return {lang: b" ".join(map(_letters, found.values())) for lang, found in texts.items()}
+    sample = rows.join(F.broadcast(slots), ["lang", "h"]).groupBy("lang", "h").agg(F.max(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+    texts: dict[str, list[str]] = {}
+    for row in sample.orderBy("lang", "h").collect():  # one text for each slot, however often its document is repeated
+        texts.setdefault(row.lang, []).append(row.text)
+    return {lang: b" ".join(map(_letters, found)) for lang, found in texts.items()}
 
 
 def identify_language(text: Column, dictionaries: dict[str, bytes]) -> Column:

@@ -11,6 +11,9 @@ Everything runs as DataFrame expressions and Spark's own tree learner.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +60,11 @@ def _is_valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
-def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """Every match with its place in code points and its surroundings: the gaps between matches give the places."""
+def _matches(text: Column, pattern: str, kind: int, is_kept: Callable[[Column], Column] = lambda found: F.lit(True)) -> Column:
+    """The matches that are kept, with places in code points and surroundings: the gaps between all matches give the places.
+
+    The others are left out on the way, so that a long table of plain numbers takes linear time.
+    """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
     start = lambda a, p: a["end"] + F.length(p["gap"])
     placed = F.aggregate(
@@ -66,10 +72,10 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
         F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans")),
         lambda a, p: F.struct(
             (start(a, p) + F.length(p["found"])).alias("end"),
-            F.concat(a["spans"], F.array(F.struct(
+            F.when(~is_kept(p["found"]), a["spans"]).otherwise(F.concat(a["spans"], F.array(F.struct(
                 start(a, p).alias("start"), F.lit(kind).alias("kind"), (start(a, p) + F.length(p["found"])).alias("end"),
                 p["found"].alias("found"), F.right(p["gap"], F.lit(_CONTEXT)).alias("before"), F.lit("").alias("after"),
-            ))).alias("spans"),
+            )))).alias("spans"),
         ),
         lambda a: a["spans"],
     )
@@ -85,7 +91,7 @@ def well_formed(text: Column) -> Column:
     """Leftmost matches of each kind's rule, by start, then kind; those that fail the rule's check are left out."""
     needs = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
     found = [
-        _where_text(text, needs[k], F.filter(_matches(text, _RULES[k], i), lambda s: _is_valid(k, s["found"])))
+        _where_text(text, needs[k], _matches(text, _RULES[k], i, partial(_is_valid, k)))
         for i, k in enumerate(KINDS)
     ]
     return F.array_sort(F.concat(*found))
