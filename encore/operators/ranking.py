@@ -6,6 +6,7 @@
   bucket, then per group over at most ``n * salt`` candidates, so a huge
   group is never sorted in a single task.  The result is exact: the top n of
   a group are among the top n of its salt buckets.
+- ``median_per_group`` sorts only the small buckets that hold a group's middle.
 - ``argmax_per_group`` picks one row per group as a plain aggregate
   (``min`` over a struct of the ordering keys), which combines map-side.
 """
@@ -58,3 +59,19 @@ def argmax_per_group(
         *[F.col(f"_best.{c}").alias(c) for c in tie_break],
         *[F.col(f"_best.{c}").alias(c) for c in carry],
     )
+
+
+def median_per_group(df: DataFrame, group: str, value: str, bucket: Column, name: str) -> DataFrame:
+    """``(group, name)``: the exact median of the values that are not null, the mean of the middle two if their number is even.
+
+    ``bucket`` must never fall as ``value`` rises.  Buckets are counted first, so that only the one or
+    two with the middle values are sorted, and a large group never meets in one task.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(group, value, bucket.alias("_bucket"))
+    sizes = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(group)
+    end, total = F.sum("_n").over(whole.orderBy("_bucket")), F.sum("_n").over(whole)
+    placed = sizes.select(group, "_bucket", (end - F.col("_n")).alias("_begin"), end.alias("_end"), F.floor((total - 1) / 2).alias("_low"), F.floor(total / 2).alias("_high"))
+    middle = placed.where("_begin <= _high and _end > _low").drop("_end")
+    at = F.col("_begin") + F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(value)) - 1
+    return rows.join(middle, [group, "_bucket"]).withColumn("_at", at).where("_at between _low and _high").groupBy(group).agg(F.avg(value).alias(name))

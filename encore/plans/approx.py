@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.events import distinct_events, is_play, plays, signed_in, utc_date
 from encore.operators.sketches import approx_distinct, distinct_sketch, merge_sketches, sketch_estimate
+from encore.plans.warehouse import Warehouse
 from encore.sources import tables
 
 
@@ -51,6 +52,16 @@ def rollup_user_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
     return sketches.groupBy(*by).agg(sketch_estimate(merge_sketches("users_sketch")).alias("users_estimate"))
 
 
+def rollup_weekly_unique_users(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Estimated distinct signed-in users per week (from Monday), merged from one stored sketch per UTC date."""
+    wh = warehouse or Warehouse(spark)
+    log = tables.listen_log(spark, source_dir).where(signed_in() & F.col("ts").isNotNull())
+    daily = wh.write(log.groupBy(utc_date().alias("activity_date")).agg(distinct_sketch("user_id").alias("users_sketch")), "daily_user_sketches")
+    return daily.groupBy(F.trunc("activity_date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("active_days"), sketch_estimate(merge_sketches("users_sketch")).alias("users_estimate")
+    )
+
+
 def session_length_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Exact session count, approximate median, 90th and 99th percentile of plays per session.
 

@@ -51,13 +51,22 @@ def flag_exact_match(p: DataFrame, catalog: DataFrame, flag: str = "matched") ->
     return out.drop("_song", "_artist").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _daily_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays ``_n`` per song, artist and UTC date: counted before any join, so a hit song has one row a day."""
+    p = plays(tables.listen_log(spark, source_dir))
+    return p.groupBy("song", "artist", utc_date().alias("play_date")).agg(_count().alias("_n"))
+
+
+def _plays_where(condition: F.Column) -> F.Column:
+    return F.sum(F.when(condition, F.col("_n")).otherwise(0)).cast("bigint")
+
+
 def match_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per UTC date: plays, plays that find a catalogue song exactly, and plays that do not."""
-    p = plays(tables.listen_log(spark, source_dir)).select("song", "artist", utc_date().alias("play_date"))
-    flagged = flag_exact_match(p, tables.song_catalog(spark, source_dir))
+    flagged = flag_exact_match(_daily_plays(spark, source_dir), tables.song_catalog(spark, source_dir))
     return (
         flagged.groupBy("play_date")
-        .agg(_count().alias("plays"), F.count_if("matched").cast("bigint").alias("matched_plays"))
+        .agg(F.sum("_n").alias("plays"), _plays_where(F.col("matched")).alias("matched_plays"))
         .withColumn("unmatched_plays", (F.col("plays") - F.col("matched_plays")).cast("bigint"))
     )
 
@@ -65,8 +74,7 @@ def match_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_plays_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per UTC date: plays matched exactly, and matched ignoring case and surrounding spaces."""
     catalog = tables.song_catalog(spark, source_dir)
-    p = plays(tables.listen_log(spark, source_dir)).select("song", "artist", utc_date().alias("play_date"))
-    flagged = flag_exact_match(p, catalog, "exact")
+    flagged = flag_exact_match(_daily_plays(spark, source_dir), catalog, "exact")
     loose = loose_keys(catalog).withColumn("loose", F.lit(True))
     flagged = flagged.join(
         loose,
@@ -74,20 +82,19 @@ def match_plays_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
         "left",
     )
     return flagged.groupBy("play_date").agg(
-        _count().alias("plays"),
-        F.count_if("exact").cast("bigint").alias("exact_matched"),
-        F.count_if(F.col("exact") | F.coalesce(F.col("loose"), F.lit(False))).cast("bigint").alias("loose_matched"),
+        F.sum("_n").alias("plays"),
+        _plays_where(F.col("exact")).alias("exact_matched"),
+        _plays_where(F.col("exact") | F.coalesce(F.col("loose"), F.lit(False))).alias("loose_matched"),
     )
 
 
 def unmatched_songs_top(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most played (artist, song) pairs that the catalogue cannot match."""
     catalog = tables.song_catalog(spark, source_dir)
-    p = plays(tables.listen_log(spark, source_dir), require_song=True).select("artist", "song")
+    p = plays(tables.listen_log(spark, source_dir), require_song=True).groupBy("artist", "song").agg(_count().alias("plays"))
     keys = exact_keys(catalog)
     unmatched = p.join(keys, (p["song"] == keys["_song"]) & (p["artist"] == keys["_artist"]), "left_anti")
-    per_pair = unmatched.groupBy("artist", "song").agg(_count().alias("plays"))
-    ranked = top_n(per_pair, n, [F.col("plays").desc(), F.col("artist").asc(), F.col("song").asc()])
+    ranked = top_n(unmatched, n, [F.col("plays").desc(), F.col("artist").asc(), F.col("song").asc()])
     titles = catalog.where(F.col("title").isNotNull()).select(F.col("title").alias("_title")).distinct()
     known = ranked.join(titles, ranked["song"] == titles["_title"], "left")
     return known.select(
@@ -106,14 +113,15 @@ def song_length_mismatch(spark: SparkSession, source_dir: str, tolerance: float
     p = (
         plays(tables.listen_log(spark, source_dir))
         .where(F.col("length").isNotNull())
-        .select("artist", "song", "length")
+        .groupBy("artist", "song", "length")
+        .agg(_count().alias("_n"))
     )
     joined = p.join(catalog, (p["song"] == catalog["_song"]) & (p["artist"] == catalog["_artist"]))
     diff = F.abs(F.col("length") - F.col("duration"))
     return (
         joined.where(diff > tolerance)
         .groupBy("artist", "song", "song_id", "duration")
-        .agg(_count().alias("plays"), F.max(diff).cast("double").alias("max_diff"))
+        .agg(F.sum("_n").alias("plays"), F.max(diff).cast("double").alias("max_diff"))
     )
 
 

@@ -15,7 +15,7 @@ from encore.functions.calendar import MILLIS_PER_DAY, hour_of, week_monday, week
 from encore.functions.cleaning import epoch_millis_to_utc as utc_time_of
 from encore.functions.text import platform_of, state_of
 from encore.operators.events import PLAY_PAGE, distinct_events, plays, signed_in, signed_in_events, utc_date, utc_time
-from encore.operators.ranking import argmax_per_group, top_n, top_n_per_group
+from encore.operators.ranking import argmax_per_group, median_per_group, top_n, top_n_per_group
 from encore.plans.reference_sql import utc_date as _d
 from encore.plans.reference_sql import utc_ts as _t
 from encore.plans.reference_sql import week_monday as _wk
@@ -285,17 +285,10 @@ def new_users_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("ts").alias("ts"), F.min("registration").alias("_reg"))
     )
-    return (
-        per_user.select(
-            utc_date().alias("first_date"),
-            ((F.col("ts") - F.col("_reg")) / F.lit(float(MILLIS_PER_DAY))).alias("_days"),
-        )
-        .groupBy("first_date")
-        .agg(
-            _count().alias("new_users"),
-            F.median("_days").cast("double").alias("median_days_since_registration"),
-        )
-    )
+    since = ((F.col("ts") - F.col("_reg")) / F.lit(float(MILLIS_PER_DAY))).alias("_days")
+    first_seen = per_user.select(utc_date().alias("first_date"), since)
+    median = median_per_group(first_seen, "first_date", "_days", F.floor(F.col("_days") * 1440), "median_days_since_registration")
+    return first_seen.groupBy("first_date").agg(_count().alias("new_users")).join(median, "first_date", "left")
 
 
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:

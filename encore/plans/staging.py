@@ -29,7 +29,8 @@ from encore.plans.reference_sql import staged_events_sql, staged_songs_sql
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENTS, STAGING_SONGS, Column as SpecColumn
 from encore.sources import tables
-from encore.sources.json_lines import parse_log_lines, read_path_list
+from encore.sources.json_files import read_json_documents, read_json_lines_with_paths
+from encore.sources.json_lines import PathEntry, parse_log_lines, read_path_list
 
 _INT_KEEP = ("session_id", "item_in_session", "status")
 
@@ -80,6 +81,21 @@ def staged_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_songs(tables.song_catalog(spark, source_dir))
 
 
+def events_from_files(spark: SparkSession, prefix: str, path_list: list[PathEntry]) -> DataFrame:
+    """Log lines of the JSON files under ``prefix`` as ``staging_events`` rows; a line that cannot load fails the job, a blank one is skipped."""
+    lines = read_json_lines_with_paths(spark, prefix, path_list).where("verdict != 'empty'")
+    problem = F.concat_ws(" ", "verdict", F.lit("in"), "file_path")
+    user_id = F.when(F.col("verdict").isin("malformed", "bad_value"), F.raise_error(problem).cast("int")).otherwise(F.col("user_id"))
+    return lines.withColumn("user_id", user_id).select(*STAGING_EVENTS.column_names)
+
+
+def songs_from_files(spark: SparkSession, prefix: str) -> DataFrame:
+    """Song documents under ``prefix`` as ``staging_songs`` rows; one that cannot load fails the job."""
+    documents = read_json_documents(spark, prefix, STAGING_SONGS.column_names)
+    numbers = {c.name: blank_to_null(c.name).cast("double") for c in STAGING_SONGS.columns if not isinstance(c.dtype, T.StringType)}
+    return stage_songs(documents.withColumns(numbers))
+
+
 # -- jobs -------------------------------------------------------------------
 
 

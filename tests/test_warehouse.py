@@ -77,3 +77,36 @@ def test_a_bad_user_id_on_any_page_stops_each_build(spark, warehouse, tmp_path):
     for build in (star.build_songplay, star.build_time, star.build_users):
         with pytest.raises(Exception, match="not an int"):
             build(spark, str(tmp_path), warehouse)
+
+
+def test_weekly_users_come_from_daily_sketches(spark, tmp_path):
+    from encore.plans.approx import rollup_weekly_unique_users
+
+    day = 86_400_000  # the fifth day of the epoch is a Monday
+    rows = [(day * d, u) for d, u in ((4, "a"), (5, "a"), (5, "b"), (10, "c"), (11, "a"), (11, " "), (12, None))]
+    spark.createDataFrame(rows, "ts long, user_id string").write.parquet(str(tmp_path / "listen_log.parquet"))
+    found = rollup_weekly_unique_users(spark, str(tmp_path)).collect()
+    assert {(str(r.week_start), r.active_days, round(r.users_estimate)) for r in found} == {("1970-01-05", 3, 3), ("1970-01-12", 1, 1)}
+
+
+def test_refresh_from_raw_files(spark, tmp_path):
+    import json
+
+    from encore.plans.pipeline import refresh_from_files
+    from encore.schemas import STAGING_EVENTS
+
+    def write(name, text):
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+
+    event = {"song": "Sea", "artist": "Ann", "page": "NextSong", "user_id": "7", "ts": 1541105830796, "length": 152.9}
+    write("log/2018/11/a.json", json.dumps(event) + "\n\n" + json.dumps(event | {"page": "Home", "user_id": ""}) + "\n")
+    write("songs/A/B/one.json", json.dumps({"title": "Sea", "artist_name": "Ann", "artist_id": "AR1", "song_id": "SO1", "duration": 152.9, "year": 0}, indent=1))
+    paths = spark.createDataFrame([(i, c, f"$['{c}']") for i, c in enumerate(STAGING_EVENTS.column_names, 1)], "position long, column_name string, json_path string")
+    refresh = lambda: {r.table_name: r.row_count for r in refresh_from_files(spark, str(tmp_path / "log"), str(tmp_path / "songs"), paths).collect()}
+    expected = {"staging_events": 2, "staging_songs": 1, "songplay": 1, "users": 1, "songs": 1, "artists": 1, "time": 1}
+    assert refresh() == expected == refresh()
+    write("log/2018/11/b.json", '{"page": "Home"\n')
+    with pytest.raises(Exception, match="malformed"):
+        refresh()
