@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.tables import table, written
@@ -30,10 +30,10 @@ PASSES = 2  # over the training words
 BLOCK_TOKENS = 2_000_000  # of documents whose words are looked at together
 _CELLS = 1 << 16  # bytes of words that one step of the recursion works on
 
-_BLOCK = "block string, doc_ids array<long>, held_out array<boolean>, lengths array<long>, ids binary, words array<binary>, counts array<long>"
+_BLOCK = "block string, doc_ids array<long>, held_out array<boolean>, lengths array<long>, ids binary, words binary, counts binary"
 _ARROW_BLOCK = pa.schema([
     ("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
-    ("ids", pa.binary()), ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64())),
+    ("ids", pa.binary()), ("words", pa.binary()), ("counts", pa.binary()),
 ])
 
 
@@ -53,7 +53,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block() -> pa.RecordBatch:
         taught = [a for a, h in zip(arrays, held) if not h] or [np.empty(0, np.int32)]
         counts = np.bincount(np.concatenate(taught), minlength=len(ids))
-        row = {"block": f"{part}-{made}", "doc_ids": doc_ids, "held_out": held, "lengths": [len(a) for a in arrays], "ids": np.concatenate(arrays).tobytes(), "words": list(ids), "counts": counts}
+        row = {"block": f"{part}-{made}", "doc_ids": doc_ids, "held_out": held, "lengths": [len(a) for a in arrays], "ids": np.concatenate(arrays).tobytes(), "words": b" ".join(ids), "counts": counts.astype("<i8").tobytes()}
         return pa.RecordBatch.from_pylist([row], schema=_ARROW_BLOCK)
 
     for batch in batches:
@@ -71,6 +71,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of the blocks ``(block, words, counts)`` with its number there."""
+    for batch in batches:
+        for block, joined, counted in zip(*(batch.column(i) for i in range(3))):
+            words, counts = joined.as_py().split(), np.frombuffer(counted.as_py(), "<i8")
+            for i in range(0, len(words), 100_000):
+                part = words[i : i + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()] * len(part)), pa.array(np.arange(i, i + len(part), dtype=np.int32)), pa.array(part, pa.binary()), pa.array(counts[i : i + len(part)])],
+                    ["of", "at", "word", "counts"],
+                )
+
+
 @cache
 def vocabulary(tokenizer_dir: str) -> tuple[list[bytes], np.ndarray]:
     """The distinct pieces as bytes, a space standing for a word's start, and first log probabilities.
@@ -184,15 +197,10 @@ def score_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)))
     blocks = written(rows.mapInArrow(_blocks, _BLOCK), "word_blocks")
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("block", "at", "w.words", "w.counts")
     # A word is in a block's list once, so that even the most frequent word has few rows.
-    same = Window.partitionBy("word")
-    counted = written(
-        listed.select("block", "at", F.col("words").alias("word"), "counts")
-        .select("block", "at", "word", F.sum("counts").over(same).alias("c"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")),
-        "counted_words",
-    )
-    taught = counted.where("first and c > 0")
+    listed = blocks.select("block", "words", "counts").mapInArrow(_list_words, "of string, at int, word binary, counts long")
+    counted = written(listed.groupBy("word").agg(F.sum("counts").alias("c")), "counted_words")
+    taught = counted.where("c > 0")
     ends = blocks.select(F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()[0] or 0
     distinct, total = taught.agg(F.count("c"), F.coalesce(F.sum("c"), F.lit(0))).first()
     distinct, total = distinct + (ends > 0), total + ends
@@ -201,8 +209,7 @@ def score_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     def score_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = _Lattice(vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])[0], fitted[:-1])
         for batch in batches:
-            number, words = pd.factorize(batch["word"])
-            yield batch[["block", "at", "c"]].assign(score=lattice.run(list(words))[number] / np.log(10))
+            yield batch.assign(score=lattice.run(batch["word"].tolist()) / np.log(10))
 
     def score_block(block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         place = words["at"].to_numpy()
@@ -222,9 +229,10 @@ def score_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
             }))
         return pd.concat(out)
 
-    scored = counted.select("block", "at", "word", "c").mapInPandas(score_words, "block string, at int, c long, score double")
+    # Each different word is scored once, then handed to the blocks that have it.
+    scored = listed.select("of", "at", "word").join(counted.mapInPandas(score_words, "word binary, c long, score double"), "word").drop("word")
     documents = blocks.select("block", "doc_ids", "held_out", "lengths", "ids")
-    return documents.groupBy("block").cogroup(scored.groupBy("block")).applyInPandas(
+    return documents.groupBy("block").cogroup(scored.groupBy("of")).applyInPandas(
         score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
