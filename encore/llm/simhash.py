@@ -32,7 +32,7 @@ SEED = 42
 FULL_CELL = 1024  # fingerprints of one key compared at once; more are compared cell by cell
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-_ROW = "_simhash_row"
+_ROW, _PRINT = "_simhash_row", "_simhash_print"
 
 
 def _fingerprint(text: str | None, size: int) -> int:
@@ -166,12 +166,10 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows are told apart by their place in the table, so of repeated rows one
-    stays too.  ``docs`` must be a stored table, which gives the same rows
-    in the same places when it is read again.
+    Rows are told apart by a number that is stored with them, so of repeated rows one stays too.
     """
-    docs = docs.withColumn(_ROW, F.monotonically_increasing_id())
+    numbered = written(docs.withColumns({_ROW: F.monotonically_increasing_id(), _PRINT: simhash(F.col("text"))}), "simhash")
     at = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", _ROW)
-    rows = written(docs.select(at.alias("id"), simhash(F.col("text")).alias("fingerprint")), "simhash")
+    rows = numbered.select(at.alias("id"), F.col(_PRINT).alias("fingerprint"))
     kept = group_fingerprints(rows).select(F.col("component_id")[_ROW].alias(_ROW)).distinct()
-    return docs.join(kept, _ROW, "left_semi").drop(_ROW)
+    return numbered.join(kept, _ROW, "left_semi").drop(_ROW, _PRINT)

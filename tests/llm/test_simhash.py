@@ -70,5 +70,18 @@ def test_one_document_of_each_group_stays(spark, folder):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4]
 
 
+def test_rows_stay_when_the_table_is_split_anew(spark, folder):
+    """As when the number of cores changes between two reads."""
+    source = folder(documents=rows_of([prose("en", 60, i // 2) for i in range(80)]))
+    table(spark, source, "documents").repartition(8, "doc_id").write.parquet(f"{source}/dealt.parquet")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", 1)
+        kept = simhash.keep_one_of_each_group(spark, table(spark, source, "dealt"), source)
+        spark.conf.set("spark.sql.files.minPartitionNum", 64)
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_empty_table(spark, folder):
     assert simhash.document_groups(spark, folder(documents=[])).collect() == []
