@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from encore.llm.tables import table, written
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_TAUGHT = 5_000  # proposals that the trees learn from, at most
+MAX_TAUGHT = 5_000  # proposals of each kind and label that the trees learn from, about
 MIN_PRECISION = 0.98  # of the selected proposals, on those held out from learning
 _CONTEXT = 24  # characters looked at before a span
+_TAUGHT_PARTS = 8
 
 # The possessive forms (++) never look back, so that a long run of one character takes linear time.
 _RULES = {
@@ -143,20 +144,30 @@ def _select(scanned: DataFrame) -> DataFrame | None:
     """
     proposed = scanned.select("key", "base", F.explode("proposed").alias("s")).withColumn("label", _overlaps(F.col("s"), F.col("base"), True).cast("double"))
     known = scanned.select(F.explode("base").alias("s")).where(F.col("s.kind") != KINDS.index("ip"))
-    taught = (
+    # A proposal counts once, however many texts repeat it.
+    distinct = (
         proposed.select("s", "label").union(known.select(_rewritten(F.col("s")), F.lit(1.0)))
-        .withColumn("order", F.xxhash64("s.found", "s.before", "s.kind")).orderBy("order", "label").limit(MAX_TAUGHT)
-        .select("s.kind", _features(F.col("s")).alias("features"), "label", (F.pmod("order", F.lit(3)) == 0).alias("held_out")).cache()
+        .groupBy("s.kind", "s.found", "s.before", "label").agg(F.min("s.after").alias("after"))
     )
-    if taught.where("not held_out").select("label").distinct().count() < 2:
+    labelled = written(distinct, "proposals")
+    # Its hash places each proposal between 0 and 1; those under their kind's and label's share are taught, the others held out.
+    place = F.shiftrightunsigned(F.xxhash64("found", "before", "kind"), 11) / F.lit(2.0**53)
+    share = F.lit(0.0)
+    for row in labelled.groupBy("kind", "label").count().collect():  # two labels for each kind at most
+        share = F.when((F.col("kind") == row.kind) & (F.col("label") == row.label), min(2 / 3, MAX_TAUGHT / row["count"])).otherwise(share)
+    placed = labelled.select("kind", "label", _features(F.struct("kind", "found", "before", "after")).alias("features"), place.alias("place"), share.alias("share"))
+    taught = placed.where("place < share").repartition(_TAUGHT_PARTS, "place").sortWithinPartitions("place", "label").cache()
+    if taught.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(taught.where("not held_out"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(taught)
     score = F.floor(vector_to_array("probability")[1] * 20)
-    scored = model.transform(taught.where("held_out")).groupBy("kind", score.alias("score")).agg(F.sum("label").alias("right"), F.count("label").alias("n"))
+    # Those held out stand for the taught ones of their kind and label too.
+    weight = 1 / (1 - F.col("share"))
+    scored = model.transform(placed.where("place >= share")).groupBy("kind", score.alias("score")).agg(F.sum(F.col("label") * weight).alias("right"), F.sum(weight).alias("n"))
     thresholds: dict[int, int] = {}
-    sums: dict[int, tuple[float, int]] = {}
-    for row in scored.orderBy(F.desc("score")).collect():  # 20 scores for each kind at most
-        right, n = sums.get(row.kind, (0.0, 0))
+    sums: dict[int, tuple[float, float]] = {}
+    for row in scored.orderBy(F.desc("score")).collect():  # 21 scores for each kind at most
+        right, n = sums.get(row.kind, (0.0, 0.0))
         sums[row.kind] = right + row.right, n + row.n
         if right + row.right >= MIN_PRECISION * (n + row.n):
             thresholds[row.kind] = row.score

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from encore.llm import private_data
 from encore.llm.private_data import KINDS, document_private_data, redact
 from encore.llm.tables import table
 from tests.llm.conftest import prose, rows_of
@@ -64,6 +65,23 @@ def test_rules_equal_a_plain_search(spark, folder):
     assert not any(plain(r.text) for i, r in texts.items() if i >= 8)
 
 
+def test_repeated_proposals_do_not_crowd_out_the_others(spark, monkeypatch):
+    taught = []
+
+    class Trees(private_data.GBTClassifier):
+        def fit(self, rows):
+            taught.extend(rows.select("kind", "label").collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(private_data, "GBTClassifier", Trees)
+    monkeypatch.setattr(private_data, "MAX_TAUGHT", 50)
+    texts = [*TEXTS[8:], *[f"order x{i} 00000000000 " * 100 for i in range(200)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    private_data.find_private_data(docs)
+    numbers = {(KINDS.index(kind), label) for kind in ("card", "phone") for label in (0, 1)}
+    assert {(r.kind, r.label) for r in taught} >= numbers | {(KINDS.index("email"), 1)}
+
+
 def test_without_anything_to_learn(spark, folder):
     rows = document_private_data(spark, folder(documents=rows_of(["one@two.three", None]))).collect()
     assert sorted(r.spans for r in rows) == ["", "email:0:13"]
