@@ -1,15 +1,18 @@
 """Fingerprints from spot signatures: what follows a text's common words.
 
 Common words are spread through the prose of a text but are rare in menus and lists.  Each of them
-is an anchor, and the chain of the next content words after it forms a signature.  The set of a text's signatures is its
+is an anchor, and the chain of the next content words after it forms a signature.  In a text with hardly any such chain, as in
+another language, others start at any word.  The set of a text's signatures is its
 fingerprint; two fingerprints are as alike as their sets (Jaccard).
 """
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode, b64encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -27,24 +30,45 @@ ANCHORS = frozenset(
     b"auf das dem den der die ein eine ist mit nicht sich und von zu "
     b"con del el las lo los no por se su y".split()
 )
+WORDS_A_CHAIN = 20  # a text with fewer chains than one for so many words gets chains from other words too
+#: ASCII punctuation, and the bytes of typographic quotes, dashes and dots; no letter is made of these bytes alone.
+_PUNCTUATION = punctuation.encode() + "\u2010\u2011\u2012\u2013\u2014\u2015\u2018\u2019\u201a\u201c\u201d\u201e\u2026\u2039\u203a\u00a1\u00ab\u00bb\u00bf".encode()
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 _PART_ROWS = 20_000  # documents in one ordered part
 
 
+def _chains(words: list[bytes], starts: Iterable[int]) -> set[bytes]:
+    return {b" ".join(words[i : i + CHAIN]) for i in starts if i + CHAIN <= len(words)}
+
+
+def _hashes(chains: set[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, chains), "<u4", len(chains))
+
+
 def fingerprint(text: str | None) -> str:
     """The sorted 32-bit hashes of a text's signatures, in base64.
 
-    Words are what stands between ASCII white space, with A-Z in lower case.  A text whose anchors have no
-    chain after them has one signature, made of all its words; a text without words has none.
+    Words are what stands between ASCII white space, with A-Z in lower case, and each character of a script
+    without spaces.  Punctuation around a common word does not matter.  A text with too few words for a
+    chain has one signature, made of all its words; a text without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
+    text = text or ""
+    words = (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).encode("utf-8", "replace").lower().split()
     content, after = [], []
     for word in words:
-        if word in ANCHORS:
+        if word in ANCHORS or word.strip(_PUNCTUATION) in ANCHORS:
             after.append(len(content))
         else:
             content.append(word)
-    chains = {b" ".join(content[i : i + CHAIN]) for i in after if i + CHAIN <= len(content)} or ({b" ".join(words)} if words else set())
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, chains), "<u4", len(chains))
+    hashes = _hashes(_chains(content, after))
+    # The fewer chains there are, the more of those from every word are added: a small edit changes this share little.
+    missing = 1 - len(hashes) * WORDS_A_CHAIN / max(1, len(words))
+    if missing > 0:
+        every = _hashes(_chains(words, range(len(words))))
+        hashes = np.concatenate([hashes, every[every < missing * 2**32]])
+    if words and not len(hashes):
+        hashes = _hashes({b" ".join(words)})
     return b64encode(np.unique(hashes).tobytes()).decode()
 
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 
@@ -33,6 +34,23 @@ def test_likeness():
     assert spotsigs.likeness("", spotsigs.fingerprint(None)) == 1
 
 
+@pytest.mark.parametrize("text", [
+    " ".join(f"слово{i}" for i in range(200)),
+    " ".join(f"слово{i}" for i in range(200)) + " a x y z",
+    " ".join(f"of, one{i} two{i} \u201cThe\u201d three{i} four{i}" for i in range(40)),
+    "".join(map(chr, range(0x4E00, 0x4EC8))),
+    " ".join(random.Random(1).choices(sorted(a.decode() for a in spotsigs.ANCHORS), k=200)),
+], ids=["other language", "one common word", "punctuation", "no spaces", "common words only"])
+def test_a_small_edit_leaves_most_of_a_fingerprint(text):
+    half = len(text) // 2
+    edited = text[:half] + "7" + text[half:]
+    assert 0.7 < spotsigs.likeness(spotsigs.fingerprint(text), spotsigs.fingerprint(edited)) < 1
+
+
+def test_punctuation_around_common_words_does_not_matter():
+    assert spotsigs.fingerprint("x of, one two three \u201cthe\u201d four five six") == spotsigs.fingerprint("x of one two three the four five six")
+
+
 def test_single_row(spark, folder):
     rows = spotsigs.document_fingerprints(spark, folder(documents=rows_of(["the only one here"]))).collect()
     assert [r.near_next for r in rows] == [1]
