@@ -38,6 +38,9 @@ _PROPOSED = {
     "email": r"(?i)(?<![A-Z0-9._%+-])[A-Z0-9._%+-]++ ?(?:@|[\[(]at[\])]|(?<= )at(?= )) ?[A-Z0-9-]++(?: ?(?:\.|[\[(]dot[\])]|(?<= )dot(?= )) ?[A-Z0-9-]++)++",
     "number": r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[ ().-]{0,3}[0-9]){6,}+(?![0-9A-Za-z])",
 }
+#: Part of every proposed mail address.
+_EMAIL_NEEDS = r"(?i)(?:@|[\[(]at[\])]| at ) ?[A-Z0-9-]++ ?(?:\.|[\[(]dot[\])]|dot ) ?[A-Z0-9-]"
+_SPELLINGS = ((" at ", " dot "), (" at ", "."), ("[at]", "."))  # of @ and the dots in a mail address
 _SPANS = "array<struct<start:int,kind:int,end:int,found:string,before:string,after:string>>"
 
 
@@ -103,7 +106,7 @@ def proposals(text: Column) -> Column:
     numbers = _matches(text, _PROPOSED["number"], KINDS.index("card"))
     also = F.transform(numbers, lambda s: s.withField("kind", F.lit(KINDS.index("phone"))))
     emails = _matches(text, _PROPOSED["email"], KINDS.index("email"))
-    return F.concat(_where_text(text, r"@|(?i:\bat\b.{1,80}\bdot\b)|[\[(]at[\])]", emails), _where_text(text, "[0-9]", F.concat(numbers, also)))
+    return F.concat(_where_text(text, _EMAIL_NEEDS, emails), _where_text(text, "[0-9]", F.concat(numbers, also)))
 
 
 def _features(s: Column) -> Column:
@@ -115,7 +118,7 @@ def _features(s: Column) -> Column:
         *[s["kind"] == i for i in range(len(KINDS))],
         n.between(14, 19) & _passes_luhn(digits),
         found.startswith("+"), found.contains("("), found.contains("@"),
-        found.rlike(r"(?i)\bat\b"), found.rlike(r"(?i)\bdot\b"), found.rlike(r"[0-9]\.[0-9]"), found.rlike("(?i)[.a-z ][a-z]{2,6}$"),
+        found.rlike(r"(?i)\bat\b"), found.rlike(r"(?i)\bdot\b"), found.rlike(r"(?i)[\[(]at[\])]"), found.contains(". "), found.rlike(r"[0-9]\.[0-9]"), found.rlike("(?i)[.a-z ][a-z]{2,6}$"),
         before.rlike(r"(tel|phone|call|fax|mobile|cell)\W*$"), before.rlike(r"(card|visa|account|pay)\w*\W*$"), before.rlike(r"(mail|contact|write)\w*\W*$"),
         before.rlike(r"[\w=/#]$"), s["after"].rlike(r"[\w=/]"),
     ]
@@ -125,11 +128,11 @@ def _features(s: Column) -> Column:
 
 def _rewritten(s: Column) -> Column:
     """The same personal data as people also write it, as proposals of the same kind."""
-    spelled = F.replace(F.replace(s["found"], F.lit("@"), F.lit(" at ")), F.lit("."), F.lit(" dot "))
+    spelled = [s.withField("found", F.replace(F.replace(s["found"], F.lit("@"), F.lit(at)), F.lit("."), F.lit(dot))) for at, dot in _SPELLINGS]
     return (
-        F.when(s["kind"] == KINDS.index("email"), s.withField("found", spelled))
-        .when(s["kind"] == KINDS.index("phone"), s.withField("found", F.ltrim(F.regexp_replace(s["found"], r"^\+", ""))))
-        .otherwise(s.withField("found", F.regexp_replace(_digits(s["found"]), "(.{4})(?=.)", "$1-")))
+        F.when(s["kind"] == KINDS.index("email"), F.array(*spelled))
+        .when(s["kind"] == KINDS.index("phone"), F.array(s.withField("found", F.ltrim(F.regexp_replace(s["found"], r"^\+", "")))))
+        .otherwise(F.array(s.withField("found", F.regexp_replace(_digits(s["found"]), "(.{4})(?=.)", "$1-"))))
     )
 
 
@@ -146,7 +149,7 @@ def _select(scanned: DataFrame) -> DataFrame | None:
     known = scanned.select(F.explode("base").alias("s")).where(F.col("s.kind") != KINDS.index("ip"))
     # A proposal counts once, however many texts repeat it.
     distinct = (
-        proposed.select("s", "label").union(known.select(_rewritten(F.col("s")), F.lit(1.0)))
+        proposed.select("s", "label").union(known.select(F.explode(_rewritten(F.col("s"))), F.lit(1.0)))
         .groupBy("s.kind", "s.found", "s.before", "label").agg(F.min("s.after").alias("after"))
     )
     labelled = written(distinct, "proposals")

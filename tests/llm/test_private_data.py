@@ -65,6 +65,16 @@ def test_rules_equal_a_plain_search(spark, folder):
     assert not any(plain(r.text) for i, r in texts.items() if i >= 8)
 
 
+def test_addresses_without_an_at_sign_are_found(spark, folder):
+    spelled = ["jane at example.com", "jane[AT]example.com", "jane (at) example (dot) com"]
+    texts = [f"{prose('en', 20, i)} {s} {prose('en', 3, i)}" for i, s in enumerate(spelled)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [[s.found for s in r[0]] for r in docs.select(private_data.proposals(F.col("text"))).collect()] == [[s] for s in spelled]
+    known = [f"{prose('en', 20, i)} {prose('en', 1, i)}@{prose('en', 1, i + 900)}.com {prose('en', 3, i)}" for i in range(800)]
+    found = {r.doc_id: r.spans for r in document_private_data(spark, folder(documents=rows_of([*texts, *known, *TEXTS[8:]]))).collect()}
+    assert [found[i][:6] for i in range(3)] == ["email:"] * 3
+
+
 def test_repeated_proposals_do_not_crowd_out_the_others(spark, monkeypatch):
     taught = []
 
