@@ -1,18 +1,19 @@
-"""The warehouse: named Parquet tables in a shared folder.
+"""The warehouse: named tables in Spark's catalogue.
 
-Every write goes to a folder of its own, ``<root>/<table>/<id>``, and is then noted in the
-table list ``<root>/_tables``.  A table consists of the folders noted since it was last replaced or
-dropped.  So files that a reader holds never change, two jobs can write at once, a new session finds
-the tables of earlier ones, and appending copies nothing.  ``register`` makes a table a view for SQL,
-such as ``music_warehouse.songplay``.
+Each time a table is written anew, its rows go to a managed table of their own, its version
+``<name>__<run>_<id>``, and the view ``<name>`` then shows that version.  So files that a reader holds never change, two
+jobs can write at once, and other sessions find the tables as ``music_warehouse.<name>``.  An append
+adds files to the version that the view shows; who holds the table keeps the rows it had.
 
 A table stored in the order of its key is range-partitioned and sorted on it, so that readers skip
-row groups by their smallest and largest values.  The fact is spread over buckets by its key.
+row groups by their smallest and largest values.  The fact is spread over buckets by its key, so a join on
+the key reads it in place, without a shuffle.
 """
 
 from __future__ import annotations
 
-import time
+import re
+import threading
 from collections.abc import Iterable
 from uuid import uuid4
 
@@ -23,45 +24,62 @@ from pyspark.sql import functions as F
 from encore.config import WAREHOUSE_DATABASE, warehouse_root
 from encore.schemas import TableSpec
 
-_LIST = "name string, folder string, replaces boolean, noted long"
+_SHOWING = threading.Lock()  # Spark replaces a view in two steps
 
 
 class Warehouse:
-    """A set of named Parquet tables under one root folder."""
+    """The tables of one database, whose files lie under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str = WAREHOUSE_DATABASE):
         self.spark = spark
         self.database = database
         self.root = (root or warehouse_root(spark, database)).rstrip("/")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self._run = re.sub(r"\W", "_", spark.sparkContext.applicationId).lower()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    # -- the table list ------------------------------------------------------
-    def _folders(self, name: str) -> list[str]:
-        """Folders of a table, none if there is no such table; the list has a row for each write."""
-        try:
-            noted = self.spark.read.schema(_LIST).parquet(f"{self.root}/_tables/*")
-        except AnalysisException:  # nothing was written yet
-            return []
-        rows = noted.where(F.col("name") == name).orderBy("noted").collect()
-        start = max((i for i, r in enumerate(rows) if r.replaces), default=0)
-        return [r.folder for r in rows[start:] if r.folder]
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
 
-    def _note(self, name: str, folder: str | None, replaces: bool) -> None:
-        row = self.spark.createDataFrame([(name, folder, replaces, time.time_ns())], _LIST)
-        row.coalesce(1).write.parquet(f"{self.root}/_tables/{uuid4().hex}")  # writers of one folder would disturb each other
+    # -- versions --------------------------------------------------------------
+    def _current(self, name: str) -> str:
+        """The version that a table shows."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('version')").first()["value"]
 
-    def exists(self, name: str) -> bool:
-        return bool(self._folders(name))
+    def _show(self, name: str, version: str) -> None:
+        with _SHOWING:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('version' = '{version}') AS SELECT * FROM {self.qualified(version)}")
+
+    def _version(self, version: str) -> DataFrame:
+        table = self.spark.table(self.qualified(version))
+        self.spark.catalog.refreshTable(self.qualified(version))  # so the next reader lists the files anew, and this one keeps its list
+        return table
+
+    def delete_old_versions(self, name: str) -> None:
+        """Delete the files of all versions that this application wrote and that the table no longer shows.
+
+        Whoever still holds one of them can no longer read it.  Versions that other applications wrote stay;
+        ``SHOW TABLES`` lists them, and ``DROP TABLE`` removes one.
+        """
+        kept = self._current(name) if self.exists(name) else None
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.database}` LIKE '{name}__{self._run}_*'").collect():
+            if row.tableName != kept:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(row.tableName)}")
+
+    def count_files(self, name: str) -> int:
+        """Data files of all stored versions of a table."""
+        try:
+            return self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.root}/{name}__*").select("path").count()
+        except AnalysisException:  # no version has a folder
+            return 0
 
     # -- table life cycle ----------------------------------------------------
     def drop(self, name: str) -> None:
-        """Forget a table; a missing table is no error, and what readers hold stays readable."""
-        if self.exists(name):
-            self._note(name, None, True)
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+        """Forget a table; a missing table is no error, and what readers hold stays readable until its versions are deleted."""
+        with _SHOWING:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
     def create(self, spec: TableSpec) -> None:
         """Create an empty table with the declared types; keep a table that exists."""
@@ -86,38 +104,33 @@ class Warehouse:
         ``sort_by`` stores the rows in that order across files; ``bucket_by`` spreads them
         over ``buckets`` by hash, each sorted.  ``df`` may read the table itself.
         """
-        before = self._folders(name) if mode == "append" else []
-        folder, sort_by, bucket_by = uuid4().hex, list(sort_by), list(bucket_by)
-        path = f"{self.root}/{name}/{folder}"
+        sort_by, bucket_by = list(sort_by), list(bucket_by)
+        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if bucket_by:
-            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = df.repartition(n, *bucket_by).write.option("path", path).bucketBy(n, *bucket_by).sortBy(*(sort_by or bucket_by))
-            writer.format("parquet").saveAsTable(self.qualified(f"{name}_{folder}"))
+            df = df.repartition(n, *bucket_by)
+        elif sort_by:
+            df = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in sort_by]).sortWithinPartitions(*sort_by)
+        if mode == "append" and self.exists(name):
+            version = self._current(name)
+            df.select(*self._version(version).columns).write.insertInto(self.qualified(version))
         else:
-            if sort_by:
-                df = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in sort_by]).sortWithinPartitions(*sort_by)
-            df.write.parquet(path)
-        self._note(name, folder, mode != "append")
-        return self._read(name, [*before, folder])
+            version = f"{name}__{self._run}_{uuid4().hex}"
+            writer = df.write.format("parquet")
+            if bucket_by:
+                writer = writer.bucketBy(n, *bucket_by).sortBy(*(sort_by or bucket_by))
+            writer.saveAsTable(self.qualified(version))
+            self._show(name, version)
+        return self._version(version)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         return self.write(df, name, mode="append")
 
     # -- reads ---------------------------------------------------------------
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.root}/{name}/{f}" for f in folders])
-
-    def register(self, name: str) -> None:
-        """Make the table as it is now a view for SQL queries."""
-        files = f"{self.root}/{name}/{{{','.join(self._folders(name))}}}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{files}`")
-
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
-        folders = self._folders(name)
-        if not folders:
-            raise ValueError(f"no table {name} in {self.root}")
-        return self._read(name, folders)
+        if not self.exists(name):
+            raise ValueError(f"no table {name} in {self.database}")
+        return self._version(self._current(name))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

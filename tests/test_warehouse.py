@@ -21,10 +21,10 @@ def warehouse(spark, tmp_path):
 
 def test_held_results_appends_and_drops(spark, warehouse):
     first = warehouse.write(spark.range(5), "t")
-    again = Warehouse(spark, root=warehouse.root, database=warehouse.database + "_other_session")
+    again = Warehouse(spark.newSession(), root=warehouse.root, database=warehouse.database)
     assert again.append(spark.range(5, 8), "t").count() == 8
+    assert first.count() == 5
     warehouse.write(warehouse.read("t").where("id > 5"), "t")
-    warehouse.register("t")
     assert (first.count(), warehouse.read("t").count(), spark.table(warehouse.qualified("t")).count()) == (5, 2, 2)
     warehouse.drop("t")
     warehouse.drop("t")
@@ -35,6 +35,35 @@ def test_held_results_appends_and_drops(spark, warehouse):
     assert warehouse.read("staging_events").count() == 0
 
 
+def test_only_old_versions_are_deleted(spark, warehouse):
+    other = warehouse.write(spark.range(3), "t_other")
+    first = warehouse.write(spark.range(5), "t")
+    warehouse.write(spark.range(7), "t")
+    warehouse.delete_old_versions("t")
+    assert (warehouse.read("t").count(), other.count()) == (7, 3)
+    with pytest.raises(Exception):
+        first.count()
+    warehouse.drop("t")
+    assert warehouse.count_files("t") > 0
+    warehouse.delete_old_versions("t")
+    assert (warehouse.count_files("t"), warehouse.exists("t"), other.count()) == (0, False, 3)
+
+
+def test_a_join_on_the_key_reads_the_fact_in_place(spark, warehouse):
+    """Also after rows were appended."""
+    events, songs = pipeline.load_staging(spark, data_dir("sf0.001"), warehouse)
+    for mode in ("overwrite", "append"):
+        star.write_songplay(warehouse, star.songplay_table(events, songs), mode=mode)
+    fact, liked = spark.table(warehouse.qualified("songplay")), spark.range(50).withColumnRenamed("id", "songplay_id")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        joined = fact.join(liked, "songplay_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Bucketed: true" in plan and joined.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_two_refreshes_at_once(spark, warehouse):
     with ThreadPoolExecutor(2) as pool:
         runs = [pool.submit(lambda: sorted(map(tuple, pipeline.full_refresh(spark, data_dir("sf0.001"), warehouse).collect()))) for _ in range(2)]
@@ -64,7 +93,7 @@ def test_merge_adds_only_new_rows(spark, warehouse):
 def test_loading_lines_keeps_the_history(spark, warehouse):
     source = data_dir("sf0.001")
     history = staging.load_staging_events(spark, source, warehouse).count()
-    loaded = staging.load_incoming_events(spark, source, Warehouse(spark, root=warehouse.root, database=warehouse.database + "_b"))
+    loaded = staging.load_incoming_events(spark, source, Warehouse(spark.newSession(), root=warehouse.root, database=warehouse.database))
     assert warehouse.read("staging_events").count() == history + loaded.count()
 
 
