@@ -29,7 +29,7 @@ from encore.plans.reference_sql import staged_events_sql, staged_songs_sql
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENTS, STAGING_SONGS, Column as SpecColumn
 from encore.sources import tables
-from encore.sources.json_files import read_json_documents, read_json_lines_with_paths
+from encore.sources.json_files import parse_song_documents, read_json_documents, read_json_lines_with_paths
 from encore.sources.json_lines import PathEntry, parse_log_lines, read_path_list
 
 _INT_KEEP = ("session_id", "item_in_session", "status")
@@ -190,18 +190,43 @@ def load_incoming_events(spark: SparkSession, source_dir: str, warehouse: Wareho
     Loadable lines are appended to ``staging_events``; every other line goes with its verdict to the
     ``quarantine_lines`` table.  Returns the loaded lines.
     """
-    wh = warehouse or Warehouse(spark)
+    path_list = read_path_list(tables.log_json_paths(spark, source_dir))
+    return take_lines(warehouse or Warehouse(spark), tables.incoming_log_lines(spark, source_dir), path_list)
+
+
+def take_lines(wh: Warehouse, lines: DataFrame, path_list: list[PathEntry], mode: str = "overwrite") -> DataFrame:
+    """Append loadable raw lines to ``staging_events``, put the others into quarantine, and return the loaded ones.
+
+    ``mode`` says whether the quarantine is written anew or added to.
+    """
     # Parse once: the verdicts and values are written, and both outputs read them back.
-    parsed = wh.write(parsed_incoming(spark, source_dir), PARSED_LINES_TABLE)
-    wh.write(
-        parsed.where(F.col("verdict") != "ok").select("file_path", "line_no", "line", "verdict"),
-        QUARANTINE_TABLE,
-    )
+    parsed = wh.write(parse_log_lines(lines, path_list), PARSED_LINES_TABLE)
+    wh.write(parsed.where(F.col("verdict") != "ok").select("file_path", "line_no", "line", "verdict"), QUARANTINE_TABLE, mode=mode)
     loaded = parsed.where(F.col("verdict") == "ok").select("file_path", "line_no", *STAGING_EVENTS.column_names)
     wh.append(loaded.select(*STAGING_EVENTS.column_names), STAGING_EVENTS.name)
     return loaded
 
 
+# -- newly published song files -------------------------------------------------
+
+SONG_QUARANTINE_TABLE = "quarantine_song_files"
+PARSED_SONGS_TABLE = "incoming_parsed_songs"
+
+
+def take_song_files(wh: Warehouse, files: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Append loadable song files to ``staging_songs``, name the others and their fault in a quarantine table, and return the loaded ones."""
+    parsed = wh.write(parse_song_documents(files).drop("content"), PARSED_SONGS_TABLE)
+    wh.write(parsed.where(F.col("verdict") != "ok").select("file_path", F.col("verdict").alias("reason")), SONG_QUARANTINE_TABLE, mode=mode)
+    loaded = parsed.where(F.col("verdict") == "ok").select("file_path", *STAGING_SONGS.column_names)
+    wh.append(loaded.select(*STAGING_SONGS.column_names), STAGING_SONGS.name)
+    return loaded
+
+
+def load_incoming_songs(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the newly published song files; one that cannot load stops none of the others."""
+    return take_song_files(warehouse or Warehouse(spark), tables.incoming_song_files(spark, source_dir))
+
+
 # -- reference SQL (DuckDB) stating what each job returns ------------------------
 
 LOAD_STAGING_EVENTS_SQL = staged_events_sql()

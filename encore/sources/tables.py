@@ -13,6 +13,7 @@ from encore.config import source_table_path
 LISTEN_LOG = "listen_log"
 SONG_CATALOG = "song_catalog"
 INCOMING_LOG_LINES = "incoming_log_lines"
+INCOMING_SONG_FILES = "incoming_song_files"
 LOG_JSON_PATHS = "log_json_paths"
 
 
@@ -35,6 +36,11 @@ def incoming_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, INCOMING_LOG_LINES)
 
 
+def incoming_song_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest song files, each as one raw text."""
+    return read_table(spark, source_dir, INCOMING_SONG_FILES)
+
+
 def log_json_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """The path list that maps keys of a raw log line to staging columns."""
     return read_table(spark, source_dir, LOG_JSON_PATHS)
