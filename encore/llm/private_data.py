@@ -64,26 +64,46 @@ def _is_valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
-def _matches(text: Column, pattern: str, kind: int, is_kept: Callable[[Column], Column] = lambda found: F.lit(True)) -> Column:
-    """The matches that are kept, with places in code points and surroundings: the gaps between all matches give the places.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is looked at."""
+    return F.transform(F.array(value), use)[0]
 
-    The others are left out on the way, so that a long table of plain numbers takes linear time.
-    """
+
+_BLOCK = 64
+
+
+def _running(values: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What ``add`` makes of the first 0, 1, 2, ... of the ``values``, block by block, as growing one long array would copy it each time."""
+    total = lambda part, begin: F.aggregate(part, begin, add)
+
+    def from_blocks(v: Column) -> Column:
+        begins = F.aggregate(
+            F.sequence(F.lit(0), F.floor(F.size(v) / _BLOCK).cast("int")), F.array(start),
+            lambda a, block: F.concat(a, F.array(total(F.slice(v, block * _BLOCK + 1, F.lit(_BLOCK)), F.element_at(a, -1)))),
+        )
+        before = lambda i: F.slice(v, i - i % _BLOCK + 1, i % _BLOCK)
+        return _bound(begins, lambda b: F.transform(F.sequence(F.lit(0), F.size(v)), lambda i: total(before(i), F.get(b, F.floor(i / _BLOCK).cast("int")))))
+
+    return _bound(values, from_blocks)
+
+
+def _matches(text: Column, pattern: str, kind: int, is_kept: Callable[[Column], Column] = lambda found: F.lit(True)) -> Column:
+    """The matches that are kept, with places in code points and surroundings: the gaps between all matches give the places."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    start = lambda a, p: a["end"] + F.length(p["gap"])
-    placed = F.aggregate(
-        F.filter(parts, lambda p: p["found"].isNotNull()),
-        F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans")),
-        lambda a, p: F.struct(
-            (start(a, p) + F.length(p["found"])).alias("end"),
-            F.when(~is_kept(p["found"]), a["spans"]).otherwise(F.concat(a["spans"], F.array(F.struct(
-                start(a, p).alias("start"), F.lit(kind).alias("kind"), (start(a, p) + F.length(p["found"])).alias("end"),
-                p["found"].alias("found"), F.right(p["gap"], F.lit(_CONTEXT)).alias("before"), F.lit("").alias("after"),
-            )))).alias("spans"),
-        ),
-        lambda a: a["spans"],
-    )
-    return F.transform(placed, lambda s: s.withField("after", F.substring(text, s["end"] + 1, F.lit(1))))
+    size = lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0))
+
+    def place(all_: Column, begins: Column) -> Column:
+        def span(p: Column, i: Column) -> Column:
+            start, following = F.get(begins, i) + F.length(p["gap"]), F.get(all_, i + 1)
+            after = F.concat(F.left(following["gap"], F.lit(1)), F.left(F.coalesce(following["found"], F.lit("")), F.lit(1)))
+            return F.struct(
+                start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(p["found"])).alias("end"),
+                p["found"].alias("found"), F.right(p["gap"], F.lit(_CONTEXT)).alias("before"), F.left(after, F.lit(1)).alias("after"),
+            )
+
+        return F.filter(F.transform(all_, span), lambda s: s["found"].isNotNull() & is_kept(s["found"]))
+
+    return _bound(parts, lambda all_: _bound(_running(F.transform(all_, size), F.lit(0), lambda a, n: a + n), lambda begins: place(all_, begins))).cast(_SPANS)
 
 
 def _where_text(text: Column, pattern: str, spans: Column) -> Column:
@@ -213,6 +233,28 @@ def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("key.doc_id", *counts, F.sha2(named("base"), 256).alias("base_sha256"), named("spans").alias("spans"))
 
 
+_PAGE = 10_000  # code points; a place in a text is looked up in its page, not from the text's start
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """The text with each span's kind in its place, for spans in order; what overlaps an earlier span adds nothing."""
+    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+
+    def between(pages: Column, a: Column, b: Column) -> Column:
+        first, last = F.floor(a / _PAGE).cast("int"), F.floor(b / _PAGE).cast("int")
+        page = lambda i: F.coalesce(F.get(pages, i), F.lit(""))
+        across = F.concat(F.substring(page(first), a % _PAGE + 1, F.lit(_PAGE)), F.array_join(F.slice(pages, first + 2, F.greatest(last - first - 1, F.lit(0))), ""), F.left(page(last), b % _PAGE))
+        return F.when(first == last, F.substring(page(first), a % _PAGE + 1, b - a)).otherwise(across)
+
+    def join(pages: Column, ends: Column) -> Column:
+        kept = lambda s, i: F.when(s["start"] < F.get(ends, i), "").otherwise(F.concat(between(pages, F.get(ends, i), s["start"]), F.element_at(names, s["kind"] + 1)))
+        return F.concat(F.array_join(F.transform(spans, kept), ""), between(pages, F.element_at(ends, -1), F.length(text)))
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), F.lit(0))
+    ends = _running(F.transform(spans, lambda s: s["end"]), F.lit(0), lambda a, end: F.greatest(a, end))
+    return _bound(pages, lambda p: _bound(ends, lambda e: join(p, e)))
+
+
 def redact(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents with ``<email>``, ``<ip>``, ``<card>`` or ``<phone>`` in place of personal data, and ``n_chars`` counted anew.
 
@@ -221,16 +263,7 @@ def redact(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     found = find_private_data(docs.select(_key().alias("key"), "text")).where(F.size("spans") > 0).select("key", "spans").distinct()
     joined = docs.join(found, _key() == found["key"], "left")
     text = docs["text"]
-    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
-    cleaned = F.aggregate(
-        found["spans"],
-        F.struct(F.lit(0).alias("end"), F.lit("").alias("text")),
-        lambda a, s: F.struct(
-            F.greatest(a["end"], s["end"]).alias("end"),
-            F.when(s["start"] < a["end"], a["text"]).otherwise(F.concat(a["text"], F.substring(text, a["end"] + 1, s["start"] - a["end"]), F.element_at(names, s["kind"] + 1))).alias("text"),
-        ),
-        lambda a: F.concat(a["text"], F.substring(text, a["end"] + 1, F.length(text))),
-    )
+    cleaned = _without(text, found["spans"])
     new = F.when(found["key"].isNotNull(), cleaned).otherwise(text)
     changed = {"text": new, "n_chars": F.when(found["key"].isNotNull(), F.length(new).cast("long")).otherwise(docs["n_chars"])} if "n_chars" in docs.columns else {"text": new}
     return joined.select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])

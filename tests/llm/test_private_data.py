@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -92,6 +93,19 @@ def test_repeated_proposals_do_not_crowd_out_the_others(spark, monkeypatch):
     assert {(r.kind, r.label) for r in taught} >= numbers | {(KINDS.index("email"), 1)}
 
 
+def test_time_grows_with_the_text(spark):
+    """Ten times the addresses take about ten times as long, not a hundred times."""
+    took = []
+    for n in (2_000, 20_000, 20_000, 200_000):
+        docs = spark.createDataFrame([("é " + " ".join(f"u{i}@mail.example" for i in range(n)),)], "text string")
+        start = time.time()
+        spans = private_data.well_formed(F.col("text"))
+        row = docs.select("text", spans.alias("spans")).select(F.size("spans").alias("n"), private_data._without(F.col("text"), F.col("spans")).alias("text")).first()
+        took.append(time.time() - start)
+        assert (row.n, row.text) == (n, "é " + " ".join(["<email>"] * n))
+    assert took[3] < 25 * took[2] + 2
+
+
 def test_without_anything_to_learn(spark, folder):
     rows = document_private_data(spark, folder(documents=rows_of(["one@two.three", None]))).collect()
     assert sorted(r.spans for r in rows) == ["", "email:0:13"]
