@@ -8,8 +8,8 @@
   inside a 5 % band; small counts are exact.
 - Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per
   partition, merged); ``accuracy`` bounds the rank error to ``1/accuracy``.
-- Heavy hitters are counted exactly with map-side partial counts; only
-  keys at or over the support threshold are kept.
+- Heavy hitters come from a frequent-items sketch (``approx_top_k``), users of
+  several weeks from Theta sketches, and quantiles over days from KLL sketches.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ import numpy as np
 
 from encore.operators.graph import connected_components
 from encore.plans import approx, graphs
+from encore.plans.warehouse import Warehouse
 from tests.conftest import data_dir
 
 PLAYS_SQL = r"""
@@ -55,6 +56,47 @@ def test_heavy_hitters_bounds(spark):
         assert abs(est - counts[k]) <= 0.0001 * n
 
 
+def test_heavy_hitters_take_one_pass_and_keep_names_apart(spark, tmp_path):
+    """The songs are made up; two pairs have the same letters in a row."""
+    pairs = [("ab", "c"), ("a", "bc"), ("1:é", "2:"), ("", "x")]
+    rows = [("NextSong", "7", a, s) for n, (a, s) in enumerate(pairs, 1) for _ in range(10 * n)]
+    spark.createDataFrame(rows, "page string, user_id string, artist string, song string").write.parquet(str(tmp_path / "listen_log.parquet"))
+    found = approx.approx_heavy_hitter_songs(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {tuple(r) for r in found.collect()} == {(*p, 10 * n) for n, p in enumerate(pairs, 1)}
+
+
+def test_returning_listeners_within_5_percent(spark, tmp_path):
+    path = f"{data_dir('sf0.01')}/listen_log.parquet"
+    weeks = collections.defaultdict(set)
+    for day, user in duckdb.sql(f"SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE), user_id FROM '{path}' WHERE trim(user_id) > ''").fetchall():
+        weeks[day].add(user)
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), database=f"wh_{tmp_path.name}")
+    found = approx.returning_listeners(spark, data_dir("sf0.01"), wh).collect()
+    assert {(r.first_week, r.second_week) for r in found} == {(a, b) for a in weeks for b in weeks if a < b}
+    for r in found:
+        a, b = weeks[r.first_week], weeks[r.second_week]
+        assert max(abs(r.users_both - len(a & b)), abs(r.users_either - len(a | b))) <= 0.05 * len(a | b)
+
+
+def test_session_lengths_over_spans(spark, tmp_path):
+    path = f"{data_dir('sf0.01')}/listen_log.parquet"
+    sessions = duckdb.sql(
+        "SELECT CAST(make_timestamp(min(ts) * 1000) AS DATE) AS d, count(*) AS n FROM "
+        f"(SELECT DISTINCT * EXCLUDE (log_file, file_time) FROM ({PLAYS_SQL.format(path=path)})) GROUP BY session_id"
+    ).fetchall()
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), database=f"wh_{tmp_path.name}")
+    found = approx.session_length_rolling(spark, data_dir("sf0.01"), wh).collect()
+    assert {(r.last_date, r.span_days) for r in found} == {(d, s) for d, _ in sessions for s in (1, 7, 28)} and len(found) == 3 * len({d for d, _ in sessions})
+    for r in found:
+        n = sorted(n for d, n in sessions if 0 <= (r.last_date - d).days < r.span_days)
+        assert r.sessions == len(n)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            low, high = np.searchsorted(n, got, "left") + 1, np.searchsorted(n, got, "right")
+            exact = math.ceil(q * len(n))
+            assert low - 0.01 * len(n) <= exact <= high + 0.01 * len(n)
+
+
 def test_session_quantiles_rank_error(spark):
     out = approx.session_length_quantiles(spark, data_dir("sf0.01")).first()
     per_session = duckdb.sql(

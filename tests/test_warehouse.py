@@ -64,6 +64,22 @@ def test_a_join_on_the_key_reads_the_fact_in_place(spark, warehouse):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_the_fact_stays_in_place_when_looked_up(spark, warehouse):
+    """And a dimension that is too large for copies gives the same rows."""
+    t = star._built_star(spark, data_dir("sf0.001"), warehouse)
+    rows = []
+    for most_bytes in (star.MOST_COPIED_BYTES, 0):
+        found = star.enrich_songplay(warehouse, *(t[n] for n in ("songplay", "songs", "artists", "users")), most_bytes)
+        rows.append(sorted(map(repr, found.collect())))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("strategy=broadcast") == (3 if most_bytes else 0)
+    expected = (
+        t["songplay"].join(t["songs"].drop("artist_id"), "song_id", "left").join(t["artists"].select("artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location")), "artist_id", "left")
+        .join(t["users"], ["user_id", "level"], "left").join(t["time"].select("start_time", "hour", "weekday"), "start_time", "left")
+    )
+    assert rows[0] == rows[1] == sorted(map(repr, expected.select(*found.columns).collect()))
+
+
 def test_two_refreshes_at_once(spark, warehouse):
     with ThreadPoolExecutor(2) as pool:
         runs = [pool.submit(lambda: sorted(map(tuple, pipeline.full_refresh(spark, data_dir("sf0.001"), warehouse).collect()))) for _ in range(2)]
