@@ -19,7 +19,7 @@ from encore.llm.tables import table
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 256  # texts a language's dictionary is made of, at most
-SAMPLE_CHARS = 400  # taken from each of them
+PIECES, PIECE_CHARS = 5, 80  # taken from each of them, spread evenly over the whole text
 MIN_MARGIN = 0.002  # share by which the best language must beat the next
 LEVEL = 6  # of compression; lower ones miss the short matches that tell languages apart
 BLOCK = 4096  # bytes compressed at a time, so that a dictionary helps throughout a long text
@@ -33,6 +33,13 @@ def _letters(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace").translate(_TO_SPACE, _SYMBOLS)
 
 
+def _spread(text: Column) -> Column:
+    """Pieces from the start to the end of a long text; a short one whole."""
+    step = (F.char_length(text) - PIECE_CHARS) / (PIECES - 1)
+    pieces = F.array(*[F.substring(text, (step * i).cast("int") + 1, F.lit(PIECE_CHARS)) for i in range(PIECES)])
+    return F.when(F.char_length(text) <= PIECES * PIECE_CHARS, text).otherwise(F.array_join(pieces, " "))
+
+
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary per language from ``labelled (doc_id, text, lang)``.
 
@@ -42,7 +49,7 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id").alias("h"))
     slots = rows.groupBy("lang", F.pmod("h", F.lit(SAMPLE_TEXTS)).alias("slot")).agg(F.min("h").alias("h"))
-    sample = rows.join(F.broadcast(slots), ["lang", "h"]).groupBy("lang", "h").agg(F.max(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+    sample = rows.join(F.broadcast(slots), ["lang", "h"]).groupBy("lang", "h").agg(F.max(_spread(F.col("text"))).alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "h").collect():  # one text for each slot, however often its document is repeated
         texts.setdefault(row.lang, []).append(row.text)

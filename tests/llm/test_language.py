@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from encore.llm.language import document_languages, keep_identified
+from encore.llm.language import document_languages, keep_identified, learn_languages
 from encore.llm.tables import table
 from tests.llm.conftest import prose, rows_of
 
@@ -27,5 +27,13 @@ def test_odd_texts(spark, folder):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
 
 
+def test_the_whole_of_a_long_text_teaches(spark):
+    text = "start " + "x" * 5_000 + " middle " + "y" * 5_000 + " end"
+    rows = spark.createDataFrame([(1, text, "en"), (2, "short text", "fr")], "doc_id long, text string, lang string")
+    found = learn_languages(rows)
+    assert found["fr"] == b"short text"
+    assert found["en"].startswith(b"start ") and b" middle " in found["en"] and found["en"].endswith(b" end") and len(found["en"]) < 500
+
+
 def test_empty_table(spark, folder):
     assert document_languages(spark, folder(documents=[])).collect() == []
