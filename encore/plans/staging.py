@@ -51,13 +51,13 @@ def _staged_event_column(c: SpecColumn, src: Column) -> Column:
     raise ValueError(f"no load rule for {c.name}")
 
 
-def stage_events(log: DataFrame) -> DataFrame:
-    """Activity-log rows as ``staging_events`` rows: one out per row in, repeats kept."""
-    return log.select(*[_staged_event_column(c, F.col(c.name)).alias(c.name) for c in STAGING_EVENTS.columns])
+def stage_events(log: DataFrame, *keep: str) -> DataFrame:
+    """Activity-log rows as ``staging_events`` rows: one out per row in, repeats kept.  Columns named in ``keep`` follow as they are."""
+    return log.select(*[_staged_event_column(c, F.col(c.name)).alias(c.name) for c in STAGING_EVENTS.columns], *keep)
 
 
-def stage_songs(catalog: DataFrame) -> DataFrame:
-    """Catalogue rows as ``staging_songs`` rows; a missing artist or song id fails the job."""
+def stage_songs(catalog: DataFrame, *keep: str) -> DataFrame:
+    """Catalogue rows as ``staging_songs`` rows; a missing artist or song id fails the job.  Columns named in ``keep`` follow as they are."""
     out = []
     for c in STAGING_SONGS.columns:
         src = F.col(c.name)
@@ -70,7 +70,7 @@ def stage_songs(catalog: DataFrame) -> DataFrame:
         if c.required:
             value = require_not_null(value, f"staging_songs.{c.name}")
         out.append(value.alias(c.name))
-    return catalog.select(*out)
+    return catalog.select(*out, *keep)
 
 
 def staged_events(spark: SparkSession, source_dir: str) -> DataFrame:
