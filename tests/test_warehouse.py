@@ -155,3 +155,19 @@ def test_refresh_from_raw_files(spark, tmp_path):
     write("log/2018/11/b.json", '{"page": "Home"\n')
     with pytest.raises(Exception, match="malformed"):
         refresh()
+
+
+def test_matches_stay_where_their_plays_are(spark):
+    """A play may match very many songs, so the fact gets its rows and keys without a shuffle after the join."""
+    events = spark.createDataFrame(
+        [("NextSong", i % 3, "free", i % 2, None, None, "a", "b", i * 40) for i in range(9)],
+        "page string, user_id int, level string, session_id int, location string, user_agent string, song string, artist string, s long",
+    ).withColumn("ts", F.timestamp_seconds("s").cast("timestamp_ntz"))
+    songs = spark.createDataFrame([("a", "b", f"S{i}", "A") for i in range(5)] * 2, "title string, artist_name string, song_id string, artist_id string")
+    fact = star.songplay_table(events.union(events), songs)
+    order = [c for c in fact.columns if c != "songplay_id"]
+    found = fact.orderBy("songplay_id").collect()
+    assert [r.songplay_id for r in found] == list(range(45))
+    assert found == fact.orderBy(*order).collect()
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(start_time" not in plan and "hashpartitioning(ts" not in plan
