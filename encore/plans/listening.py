@@ -389,7 +389,7 @@ def song_popularity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def trending_songs(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Per week, the ``n`` songs whose plays grew most over the week before."""
     weekly = (
-        plays(_log(spark, source_dir), require_song=True)
+        plays(_log(spark, source_dir), require_song=True, columns=["artist", "song", "ts"])
         .select("artist", "song", week_monday(utc_date()).alias("week_start"))
         .groupBy("week_start", "artist", "song")
         .agg(_count().alias("plays"))

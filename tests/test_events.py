@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from encore.operators.events import distinct_events
+from encore.plans.listening import trending_songs
 from encore.plans.sessions import consecutive_song_pairs, page_transitions
 from tests.conftest import data_dir
 
@@ -16,7 +17,7 @@ def test_columns_left_out_still_tell_events_apart(spark):
     assert [tuple(r) for r in distinct_events(log, columns=["song"]).collect()] == [("a",)] * 5
 
 
-@pytest.mark.parametrize("job", [page_transitions, consecutive_song_pairs])
+@pytest.mark.parametrize("job", [page_transitions, consecutive_song_pairs, trending_songs])
 def test_only_what_a_report_shows_is_shuffled(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
