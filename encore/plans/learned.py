@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.config import checkpoint_root
 from encore.functions.calendar import MILLIS_PER_DAY
 from encore.operators.events import PLAY_PAGE, plays, signed_in_events
 from encore.sources import tables
@@ -27,7 +28,7 @@ def weekly_activity(log: DataFrame) -> DataFrame:
     Weeks are counted back from the log's last event, so that the last one, 0, is whole.
     ``cancelled`` tells whether the user had cancelled by the end of the week, ``cancels_next`` whether they did in the next.
     """
-    events = signed_in_events(log).where("ts is not null")
+    events = signed_in_events(log, ["user_id", "ts", "page", "status", "level"]).where("ts is not null")
     last = log.agg(F.max("ts")).first()[0] or 0
     begun = F.least(F.floor((F.col("ts") - last) / (7 * MILLIS_PER_DAY)), F.lit(-1)).cast("int")  # the last event belongs to the last week
     counts = {
@@ -55,7 +56,8 @@ def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     Learnt from earlier weeks, each by what was known then.  Users who cancelled, or did nothing in the
     last four weeks, have no row.  Without earlier weeks the probability is null.
     """
-    weeks = weekly_activity(tables.listen_log(spark, source_dir)).where("not cancelled")
+    checkpoint_root(spark)
+    weeks = weekly_activity(tables.listen_log(spark, source_dir)).where("not cancelled").checkpoint()  # learning reads them several times
     now, earlier = weeks.where("week = 0"), weeks.where("week < 0")
     if earlier.isEmpty():
         return now.select("user_id", F.lit(None).cast("double").alias("churn_probability"))

@@ -4,6 +4,8 @@ from encore.operators.ranking import median_per_group
 from encore.plans.learned import churn_prediction, user_taste_clusters
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
+
 DAY = 86_400_000
 SCHEMA = "ts long, user_id string, session_id long, page string, level string, status int, artist string, song string, log_file string, file_time timestamp"
 
@@ -46,3 +48,11 @@ def test_median_per_group(spark):
     rows = [("a", 1.0), ("a", 1.0), ("a", 7.5), ("a", 9.0), ("b", 3.25), ("b", None), ("c", None), ("d", 2.0), ("d", 2.1), ("d", 2.2)]
     found = median_per_group(spark.createDataFrame(rows, "g string, v double"), "g", "v", F.floor("v"), "m").collect()
     assert {r.g: r.m for r in found} == {"a": 4.25, "b": 3.25, "d": 2.1}
+
+
+def reads_files(rows):
+    return "FileScan" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_chances_are_given_without_reading_the_log_again(spark):
+    assert not reads_files(churn_prediction(spark, data_dir("sf0.001")))
