@@ -70,14 +70,15 @@ def user_taste_clusters(spark: SparkSession, source_dir: str, k: int = CLUSTERS)
 
     A user is described by the shares of their plays in each part of the day, at weekends, and among groups of artists.
     """
-    p = plays(tables.listen_log(spark, source_dir)).where("ts is not null")
+    checkpoint_root(spark)
+    p = plays(tables.listen_log(spark, source_dir), columns=["user_id", "ts", "artist"]).where("ts is not null")
     day = F.floor(F.col("ts") / MILLIS_PER_DAY)
     part = F.floor(F.pmod("ts", F.lit(MILLIS_PER_DAY)) * 6 / MILLIS_PER_DAY)
     artists = F.pmod(F.xxhash64("artist"), F.lit(_ARTIST_GROUPS))
     share = lambda c: F.avg(F.when(c, 1.0).otherwise(0.0))
     # The first day of the epoch was a Thursday.
     shares = [*[share(part == i) for i in range(6)], share(F.pmod(day + 3, F.lit(7)) >= 5), *[share(artists == i) for i in range(_ARTIST_GROUPS)]]
-    users = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"), array_to_vector(F.array(*shares)).alias("features"))
+    users = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"), array_to_vector(F.array(*shares)).alias("features")).sortWithinPartitions("user_id").checkpoint()
     if users.isEmpty():
         return users.select("user_id", F.lit(0).alias("cluster"), "plays")
     model = KMeans(k=k, seed=1, predictionCol="cluster").fit(users)

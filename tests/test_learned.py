@@ -56,3 +56,7 @@ def reads_files(rows):
 
 def test_chances_are_given_without_reading_the_log_again(spark):
     assert not reads_files(churn_prediction(spark, data_dir("sf0.001")))
+
+
+def test_users_are_grouped_without_reading_the_log_again(spark):
+    assert not reads_files(user_taste_clusters(spark, data_dir("sf0.001")))
