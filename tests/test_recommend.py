@@ -3,7 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
-from encore.plans.recommend import recommend
+from encore.plans.recommend import recommend, song_recommendations
+from tests.conftest import data_dir
 
 SCHEMA = "user_id string, song_id string, n long"
 
@@ -38,3 +39,8 @@ def test_unplayed_songs_of_the_own_taste(spark):
 def test_no_plays(spark):
     assert recommend(spark.createDataFrame([], SCHEMA), 10).collect() == []
     assert recommend(spark.createDataFrame([("u", None, 1)], SCHEMA), 10).collect() == []
+
+
+def test_the_log_is_not_read_again_for_the_result(spark):
+    found = song_recommendations(spark, data_dir("sf0.01"))
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
