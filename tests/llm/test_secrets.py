@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from encore.llm.secrets import document_secrets
+from pyspark.sql import functions as F
+
+from encore.llm.secrets import _codes, document_secrets, learn_secrets
 from tests.llm.conftest import prose, rows_of
 
 
@@ -47,5 +49,21 @@ def test_a_secret_at_the_end_of_a_long_path_is_found(spark, folder):
     assert sum("model" in found[i] for i in range(120, 240)) <= 3
 
 
+def test_the_network_learns_from_every_finding(spark):
+    """Names with dashes are no secrets, however many other findings come before them in the order of hashes."""
+    draw = random.Random(3)
+    key = lambda n: "".join(draw.choices("0123456789abcdef", k=n))
+    shown = lambda value: [f"{draw.choice(['see', 'from', 'with']):>23} {value}".ljust(72)]
+    rows = [(shown(key(40)), 1, "key") for _ in range(600)]
+    rows += [(shown(f"{draw.randrange(10**16):016d}"), 0, "number") for _ in range(9000)]
+    rows += [(shown("-".join(key(4) for _ in range(8))), 0, "name") for _ in range(1600)]
+    late = F.xxhash64("shown") > 2**62
+    findings = spark.createDataFrame(rows, "shown array<string>, label int, kind string").where((F.col("label") == 1) | (late == (F.col("kind") == "name")))
+    assert findings.where("kind = 'number'").count() > 4000
+    net = learn_secrets(findings.select("shown", "label"))
+    share = lambda value: (net.score(_codes([shown(value())[0] for _ in range(200)])) >= net.threshold).mean()
+    assert share(lambda: key(40)) > 0.9 and share(lambda: "-".join(key(4) for _ in range(8))) < 0.1
+
+
 def test_empty_table(spark, folder):
     assert document_secrets(spark, folder(documents=[])).collect() == []
