@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +173,15 @@ def test_matches_stay_where_their_plays_are(spark):
     assert found == fact.orderBy(*order).collect()
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(start_time" not in plan and "hashpartitioning(ts" not in plan
+
+
+def test_latest_profiles_move_no_whole_events(spark):
+    """Repeated events count once, and the columns that only tell events apart are moved as a digest.  The events are made up."""
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in STAGING_EVENTS.schema.fields]
+    event = lambda **values: tuple(values.get(c) for c in STAGING_EVENTS.column_names)
+    at = lambda minute: datetime(2018, 11, 1, 0, minute)
+    old = event(user_id=1, ts=at(1), session_id=1, item_in_session=0, level="free", user_agent="a")
+    rows = [old, old, event(user_id=1, ts=at(1), session_id=1, item_in_session=0, level="free", user_agent="b"), event(user_id=1, ts=at(2), session_id=1, level="paid"), event(ts=at(3))]
+    found = upkeep.latest_profiles(spark.createDataFrame(rows, ", ".join(columns)))
+    assert [tuple(r) for r in found.collect()] == [(1, None, None, None, "paid", None, at(1), at(2), 3)]
+    assert not re.search(r"hashpartitioning\([^)]*user_agent", found._jdf.queryExecution().executedPlan().toString())
