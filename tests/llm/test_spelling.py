@@ -31,7 +31,7 @@ def plain(counts):
 def test_variants_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(3)
     words = Counter()
-    for seed, word in enumerate({w for w in prose("en", 400, 5).split() if len(w) >= 7}):
+    for seed, word in enumerate(sorted({w for w in prose("en", 400, 5).split() if len(w) >= 7})):
         words[word] += draw.choice([5, 30, 200])
         for _ in range(4):
             i, letter = draw.randrange(len(word)), draw.choice("aezéß")
