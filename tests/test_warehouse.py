@@ -175,6 +175,26 @@ def test_matches_stay_where_their_plays_are(spark):
     assert "hashpartitioning(start_time" not in plan and "hashpartitioning(ts" not in plan
 
 
+def test_plays_are_numbered_before_they_become_rows_of_their_songs(spark):
+    """So no shuffle or sort grows with the matches.  Two songs played at once that stand for one song give one row.  The rows are made up."""
+    at = datetime(2018, 11, 1)
+    events = spark.createDataFrame(
+        [("NextSong", 1, "free", 1, None, None, song, "b", at) for song in ("a", "c")],
+        "page string, user_id int, level string, session_id int, location string, user_agent string, song string, artist string, ts timestamp_ntz",
+    )
+    songs = spark.createDataFrame([("a", "b", "S1", "A"), ("c", "b", "S1", "A"), ("c", "b", "S0", "A")], "title string, artist_name string, song_id string, artist_id string")
+    fact = star.songplay_table(events, songs)
+    assert [(r.songplay_id, r.song_id) for r in fact.orderBy("songplay_id").collect()] == [(0, "S0"), (1, "S1")]
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate posexplode") < min(plan.index(step) for step in ("Window", "Sort", "Exchange"))
+
+
+def test_buckets_are_written_where_the_rows_are(spark, warehouse):
+    """Each of three tasks writes a file for both buckets, so no row is shuffled to be stored."""
+    table = warehouse.write(spark.range(0, 600, 1, 3), "t", bucket_by=["id"], buckets=2)
+    assert (warehouse.count_files("t"), table.count()) == (6, 600)
+
+
 def test_latest_profiles_move_no_whole_events(spark):
     """Repeated events count once, and the columns that only tell events apart are moved as a digest.  The events are made up."""
     columns = [f"{f.name} {f.dataType.simpleString()}" for f in STAGING_EVENTS.schema.fields]
