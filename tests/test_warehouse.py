@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from encore.plans import pipeline, staging, star, upkeep
+from encore.plans import pipeline, publish, staging, star, upkeep
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENTS
 from encore.sources import tables
@@ -189,6 +189,15 @@ def test_plays_are_numbered_before_they_become_rows_of_their_songs(spark):
     assert plan.index("Generate posexplode") < min(plan.index(step) for step in ("Window", "Sort", "Exchange"))
 
 
+def test_the_cube_counts_users_and_songs_apart(spark):
+    """Counting both at once would copy every row of the sixteen subsets for each of them.  The plays are made up."""
+    plays = [(datetime(2018, 11, 1), 1, "free", "S1", "A", "x"), (datetime(2018, 12, 1), 1, "free", "S2", "A", "x"), (datetime(2018, 12, 1), 2, "free", "S2", "A", None)]
+    cube = publish.cube_of_plays(spark.createDataFrame(plays, "start_time timestamp_ntz, user_id int, level string, song_id string, artist_id string, location string"))
+    found = {(r.grouped_by, r.location): (r.plays, r.listeners, r.songs) for r in cube.where("grouped_by in ('', 'location')").collect()}
+    assert found == {("", None): (3, 2, 2), ("location", "x"): (2, 1, 2), ("location", None): (1, 1, 1)}
+    assert "gid#" not in cube._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_buckets_are_written_where_the_rows_are(spark, warehouse):
     """Each of three tasks writes a file for both buckets, so no row is shuffled to be stored."""
     table = warehouse.write(spark.range(0, 600, 1, 3), "t", bucket_by=["id"], buckets=2)
